@@ -36,14 +36,16 @@ def build_session(app_name: str = "costgrid", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    When the session names none, checkpoints go under the job output folder,
+    which lives on the same shared storage as the written tables.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        root = output_root(spark) + "/_checkpoints"
     return root.rstrip("/")
 
 

@@ -111,10 +111,12 @@ class UpsertLog:
         return markers.agg(F.max("seq")).first()[0]
 
     def write_batch(self, changes: DataFrame, seq: int, deleted: str | None = None,
-                    base: bool = False) -> bool:
+                    base: bool = False, skip_empty: bool = False) -> bool:
         """Commit ``changes`` as batch ``seq``; skip it if that batch is already committed.
 
         ``deleted`` names a boolean column marking rows that delete their key.
+        With ``skip_empty`` a batch without rows is written but never committed,
+        so the changes are computed once and an empty batch stays invisible.
         """
         if self.has_batch(seq):
             return False
@@ -127,6 +129,8 @@ class UpsertLog:
         version = new_version()
         data_path = f"{self.root}/batch={seq:020d}-{version}"
         out.write.mode("errorifexists").parquet(data_path)
+        if skip_empty and self.spark.read.parquet(data_path).limit(1).count() == 0:
+            return False
         _write_marker(self.spark, f"{self.root}/_commits/{seq:020d}", version, seq, data_path, base)
         return True
 
