@@ -71,7 +71,8 @@ def latest_plan_submission(plan_budgets: DataFrame) -> DataFrame:
     stay together.
     """
     winners = latest_per_key(plan_budgets, ["project_code"], "submitted_date", "id", ["id"])
-    ids = winners.where(F.col("id").isNotNull()).select("id").distinct()
+    # A semi join ignores repeated ids on its right side, so no distinct is needed.
+    ids = winners.where(F.col("id").isNotNull()).select("id")
     return plan_budgets.join(ids, "id", "left_semi").select(*plan_budgets.columns)
 
 
