@@ -391,8 +391,11 @@ def portfolio_category_rates(spark, source):
 # --- streaming ----------------------------------------------------------------------------
 
 def _stream_dirs(spark, source, name):
-    return (f"{checkpoint_root(spark)}/costgrid/{_tag(source)}/{name}",
-            _table_root(spark, source, name))
+    """Checkpoint and table of a stream; the table is tied to its checkpoint, since
+    batch numbers restart with a new checkpoint."""
+    checkpoint = f"{checkpoint_root(spark)}/costgrid/{_tag(source)}/{name}"
+    bound = hashlib.sha1(checkpoint.encode()).hexdigest()[:8]
+    return checkpoint, _table_root(spark, source, f"{name}-{bound}")
 
 
 def _run_stream(spark, source, name, totals, keys):

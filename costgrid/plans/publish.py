@@ -2,7 +2,7 @@
 
 ``publish_reports`` checks all nine sources against their declared schemas
 before building anything, then commits each report as a new version of its
-own table. Readers see a version only after its commit marker exists, so a
+own table; the category report is rolled up from the committed line report. Readers see a version only after its commit marker exists, so a
 stopped run leaves the previous tables visible and a rerun commits again
 without appending twice.
 
@@ -28,18 +28,14 @@ def publish_reports(src: Sources, root: str) -> DataFrame:
     """Build the three reports and commit each under ``root``; one row per report with its row count."""
     spark = src.spark
     src.validate()
-    lines = reports.line_report_rows(src)
-    built = {
-        "line": reports.sort_line_report(lines),
-        "category": reports.rollup_categories(lines),
-        "project": reports.project_report(src),
-    }
-    counts = []
-    for report, df in built.items():
-        table = SnapshotTable(spark, f"{root}/{REPORT_TABLES[report]}")
-        table.commit(df)
-        # Counting the committed files reads Parquet footers only.
-        counts.append((report, table.read().count()))
+    tables = {report: SnapshotTable(spark, f"{root}/{name}") for report, name in REPORT_TABLES.items()}
+    tables["line"].commit(reports.line_report(src))
+    # The category roll-up reads the committed line report instead of
+    # recomputing every feed and join; the written table also cuts the lineage.
+    tables["category"].commit(reports.rollup_categories(tables["line"].read()))
+    tables["project"].commit(reports.project_report(src))
+    # Counting the committed files reads Parquet footers only.
+    counts = [(report, table.read().count()) for report, table in tables.items()]
     return spark.createDataFrame(counts, "report STRING, rows_written BIGINT")
 
 
