@@ -15,7 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costgrid.plans import allocation, analytics, feeds, fx_checks, publish, quality, reports, revised
+from costgrid.plans import allocation, analytics, feeds, fx_checks, phases, publish, quality, reports, revised
 from costgrid.session import checkpoint_root, output_root
 from costgrid.sources.loader import Sources, load_source, sources_for
 from costgrid.sources.tables import SnapshotTable, UpsertLog
@@ -429,3 +429,8 @@ def stream_revision_detail_sums(spark, source):
     """Stream revision lines into live totals per revision; return that table."""
     totals = streams.revision_detail_sums_stream(_stream_of(spark, source, "revision_details"))
     return _run_stream(spark, source, "stream_revision_detail_sums", totals, ["revision_uuid"])
+
+
+def revised_totals_by_iteration(spark, source):
+    """Each budget's newest live revision per design phase and its converted total."""
+    return phases.revised_totals_by_iteration(sources_for(spark, source))

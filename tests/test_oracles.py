@@ -5,7 +5,7 @@ The odd tables carry NULL keys, repeated rows and repeated keys.
 
 import pytest
 
-from costgrid.plans import allocation, analytics, feeds, fx_checks, quality, reports, revised
+from costgrid.plans import allocation, analytics, feeds, fx_checks, phases, quality, reports, revised
 from costgrid.sources.loader import LOAD_SQL, Sources
 from costgrid.streaming import totals as stream_sql
 from tests.compare import assert_same_rows, data_dir
@@ -102,6 +102,8 @@ CASES = {
     "fx_duplicate_rates": (lambda s: fx_checks.fx_duplicate_rates(s.fx_rates), fx_checks.FX_DUPLICATE_RATES_SQL),
     "fx_monthly_summary": (lambda s: fx_checks.fx_monthly_summary(s.fx_rates), fx_checks.FX_MONTHLY_SUMMARY_SQL),
     "revised_amounts_asof_fx": (fx_checks.revised_amounts_asof_fx, fx_checks.REVISED_AMOUNTS_ASOF_FX_SQL),
+    "revised_totals_by_iteration": (phases.revised_totals_by_iteration,
+                                    phases.REVISED_TOTALS_BY_ITERATION_SQL),
     **{f"load_{role}": ((lambda r: (lambda s: s.get(r)))(role), sql) for role, sql in LOAD_SQL.items()},
 }
 
