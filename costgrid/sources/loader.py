@@ -92,7 +92,7 @@ def load_source(spark: SparkSession, role: str, location, fmt: str = "parquet")
     """Read ``role`` from a path, a catalog table name or a DataFrame, in its declared schema."""
     if isinstance(location, DataFrame):
         raw = location
-    elif _is_table_name(location):
+    elif _is_table_name(location) and spark.catalog.tableExists(location):
         raw = spark.table(location)
     else:
         raw = spark.read.format(fmt).load(location)
