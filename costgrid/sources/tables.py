@@ -101,8 +101,14 @@ class UpsertLog:
         return _read_markers(self.spark, self.root)
 
     def has_batch(self, seq: int) -> bool:
-        markers = self._markers()
-        return markers is not None and markers.where(F.col("seq") == seq).limit(1).count() > 0
+        """Whether batch ``seq`` is committed; reads only that batch's marker."""
+        try:
+            marker = self.spark.read.schema(_MARKER_SCHEMA).json(f"{self.root}/_commits/{seq:020d}")
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                return False
+            raise
+        return marker.limit(1).count() > 0
 
     def last_seq(self) -> int | None:
         markers = self._markers()
