@@ -81,7 +81,7 @@ def reconcile_totals(src, lines: DataFrame, projects_report: DataFrame,
     )
 
 
-# Reference SQL (DuckDB).
+# Plain SQL (DuckDB).
 
 def _allocation_sql(suffix: str, weight: str) -> str:
     amounts = ",\n       ".join(f"l.{stem}{suffix} * CAST({weight} AS DOUBLE) AS {stem}" for stem in STEMS)

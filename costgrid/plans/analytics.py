@@ -191,7 +191,7 @@ def portfolio_category_rates(job_rates: DataFrame) -> DataFrame:
                        (F.col("paid") / F.col("area")).alias("paid_per_usf"))
 
 
-# Reference SQL (DuckDB).
+# Plain SQL (DuckDB).
 
 JOB_COST_PROJECT_SUMS_SQL = f"""
 SELECT pt.project_uuid, COUNT(*) AS lines,

@@ -134,7 +134,7 @@ def job_cost_rates(src: Sources) -> DataFrame:
     return job_lines(src).select(*JOB_RATE_COLUMNS)
 
 
-# Reference SQL (DuckDB, tables registered under their role names) stating the
+# Plain SQL (DuckDB, tables registered under their role names) stating the
 # same results with plain joins and windows.
 
 PROJECT_TOTALS_SQL = """

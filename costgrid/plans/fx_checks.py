@@ -82,7 +82,7 @@ def revised_amounts_asof_fx(src: Sources) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).
+# Plain SQL (DuckDB).
 
 FX_COVERAGE_GAPS_SQL = f"""
 SELECT revised_date, currency, RIGHT(currency, 3) AS code, COUNT(*) AS lines, SUM(budget) AS budget

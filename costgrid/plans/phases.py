@@ -47,7 +47,7 @@ def revised_totals_by_iteration(src: Sources) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).
+# Plain SQL (DuckDB).
 REVISED_TOTALS_BY_ITERATION_SQL = f"""
 WITH it AS (SELECT uuid, ANY_VALUE(name) AS name, ANY_VALUE(sequence) AS sequence FROM iterations GROUP BY uuid),
 r AS (SELECT uuid, budget_uuid, budget_iteration_uuid, created_date,

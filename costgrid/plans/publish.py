@@ -68,7 +68,7 @@ def merge_project_report(src: Sources, root: str) -> DataFrame:
     return log.read().select(*new.columns)
 
 
-# Reference SQL (DuckDB): the row count each published report holds.
+# Plain SQL (DuckDB): the row count each published report holds.
 def _publish_sql() -> str:
     from costgrid.plans.reports import CATEGORY_REPORT_SQL, LINE_REPORT_ROWS_SQL, PROJECT_REPORT_SQL
 

@@ -321,7 +321,7 @@ def plan_submission_history(plan_budgets: DataFrame) -> DataFrame:
         "last_submitted", "latest_id", F.coalesce("_n", F.lit(0)).alias("latest_lines"))
 
 
-# Reference SQL (DuckDB).
+# Plain SQL (DuckDB).
 
 NORMALIZE_CATEGORY_LABELS_SQL = f"""
 SELECT category AS raw_category,

@@ -188,7 +188,7 @@ def daily_fx_lookup(src: Sources) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the revised feed.
+# Plain SQL (DuckDB) for the revised feed.
 
 def _revised_category_sql(c: str) -> str:
     plan = "REPLACE(UPPER(REPLACE(REPLACE({c}, 'ß', 'SS'), '_', ' ')), 'COSTS', 'COST')".format(c=c)

@@ -157,7 +157,7 @@ def sources_for(spark: SparkSession, source) -> Sources:
     raise TypeError(f"expected Sources or a directory path, got {type(source).__name__}")
 
 
-# Reference SQL (DuckDB): each role read in its declared columns.
+# Plain SQL (DuckDB): each role read in its declared columns.
 LOAD_SQL = {
     role: "SELECT " + ", ".join(f.name for f in schema_of(role).fields) + f" FROM {role}"
     for role in ROLES

@@ -97,7 +97,7 @@ def run_into_log(totals: DataFrame, log: UpsertLog, checkpoint: str, name: str,
     return writer.start()
 
 
-# Reference SQL (DuckDB): what each stream's table holds once every row has arrived.
+# Plain SQL (DuckDB): what each stream's table holds once every row has arrived.
 def _stream_sql():
     from costgrid.plans.analytics import JOB_COST_PROJECT_SUMS_SQL
     from costgrid.plans.revised import REVISION_RANKS_SQL

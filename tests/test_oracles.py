@@ -1,4 +1,4 @@
-"""Each plan against its reference SQL (plain joins and windows) on the odd tables.
+"""Each plan against its plain SQL statement (plain joins and windows) on the odd tables.
 
 The odd tables carry NULL keys, repeated rows and repeated keys.
 """
@@ -114,12 +114,12 @@ def odd(spark):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_plan_matches_reference_sql_on_odd_rows(odd, name):
+def test_plan_matches_plain_sql_on_odd_rows(odd, name):
     build, sql = CASES[name]
     assert_same_rows(build(odd), sql, ODD, rel=1e-6)
 
 
-def test_stream_reference_sql_is_consistent_with_batch(odd):
+def test_stream_sql_is_consistent_with_batch(odd):
     # The streams' final tables equal batch results; check the SQL that states them.
     assert_same_rows(
         analytics.job_cost_project_sums(odd).drop("paid_per_usf"), stream_sql.STREAM_JOB_COST_TOTALS_SQL, ODD)
