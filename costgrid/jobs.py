@@ -434,3 +434,8 @@ def stream_revision_detail_sums(spark, source):
 def revised_totals_by_iteration(spark, source):
     """Each budget's newest live revision per design phase and its converted total."""
     return phases.revised_totals_by_iteration(sources_for(spark, source))
+
+
+def category_crosswalk(spark, source):
+    """Ledger category spellings, their cleaned labels and the plan lines each would meet."""
+    return quality.category_crosswalk(sources_for(spark, source))

@@ -491,3 +491,40 @@ FROM plan_budgets b JOIN w ON w.project_code = b.project_code
 WHERE b.project_code IS NOT NULL
 GROUP BY b.project_code
 """
+
+
+def category_crosswalk(src: Sources) -> DataFrame:
+    """Per ledger category as stored: the label plan cleaning would give it, and how many
+    plan lines it meets as stored and as cleaned.
+
+    Ledger and plan rows only align when their category texts are equal, so
+    ledger spellings such as 'Hard Cost' stay apart from plan 'HARD COST'
+    lines; this shows how much of the ledger a shared cleaning would match.
+    """
+    ledger = job_cost_rates(src).groupBy(F.col("category").alias("ledger_category")).agg(
+        F.count(F.lit(1)).alias("ledger_rows"))
+    plan = plan_rates(src).groupBy("category").agg(F.count(F.lit(1)).alias("_n"))
+    exact = plan.select(F.col("category").alias("_e"), F.col("_n").alias("_exact"))
+    cleaned = plan.select(F.col("category").alias("_c"), F.col("_n").alias("_cleaned"))
+    out = (
+        ledger.withColumn("cleaned_label", plan_category("ledger_category"))
+        .join(exact, F.col("ledger_category") == F.col("_e"), "left")
+        .join(cleaned, F.col("cleaned_label") == F.col("_c"), "left")
+    )
+    return out.select(
+        "ledger_category", "cleaned_label", "ledger_rows",
+        F.coalesce("_exact", F.lit(0)).alias("plan_rows_exact"),
+        F.coalesce("_cleaned", F.lit(0)).alias("plan_rows_cleaned"),
+    )
+
+
+CATEGORY_CROSSWALK_SQL = f"""
+WITH j AS (SELECT category, COUNT(*) AS n FROM ({JOB_COST_RATES_SQL}) GROUP BY category),
+p AS (SELECT category, COUNT(*) AS n FROM ({PLAN_RATES_SQL}) GROUP BY category)
+SELECT j.category AS ledger_category, {PLAN_CATEGORY_SQL.format(c='j.category')} AS cleaned_label,
+       j.n AS ledger_rows,
+       COALESCE((SELECT p.n FROM p WHERE p.category = j.category), 0) AS plan_rows_exact,
+       COALESCE((SELECT p.n FROM p WHERE p.category = {PLAN_CATEGORY_SQL.format(c='j.category')}), 0)
+         AS plan_rows_cleaned
+FROM j
+"""
