@@ -17,7 +17,6 @@ from costgrid.plans.revised import (
     CONVERTED_REVISION_LINES_SQL,
     LATEST_REVISION_PER_BUDGET_SQL,
     REVISION_LINE_AMOUNTS_SQL,
-    converted_revision_lines,
     latest_revision_per_budget,
     revision_line_amounts,
 )

@@ -46,12 +46,11 @@ def revision_ranks(revisions: DataFrame) -> DataFrame:
 
 def newest_revisions(revisions: DataFrame, extra_aggs=()) -> DataFrame:
     """The first revision of every budget: revision_uuid, created_date, is_deleted."""
-    w = latest_per_key(
+    return latest_per_key(
         revisions.withColumnRenamed("uuid", "revision_uuid"), ["budget_uuid"],
         "created_date", "revision_uuid", ["revision_uuid", "created_date", "is_deleted"],
         extra_aggs=extra_aggs,
     )
-    return w
 
 
 def latest_revision_per_budget(budgets: DataFrame, revisions: DataFrame) -> DataFrame:
