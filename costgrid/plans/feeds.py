@@ -76,10 +76,23 @@ def latest_plan_submission(plan_budgets: DataFrame) -> DataFrame:
     return plan_budgets.join(ids, "id", "left_semi").select(*plan_budgets.columns)
 
 
+def totals_of(src: Sources) -> DataFrame:
+    """``project_totals`` of the sources, built once per bundle."""
+    return src.derived("project_totals", lambda: project_totals(src.floors))
+
+
+def sized_of(src: Sources) -> DataFrame:
+    """``sized_projects`` of the sources, built once per bundle."""
+    return src.derived("sized_projects", lambda: sized_projects(src.projects, totals_of(src)))
+
+
 def plan_lines(src: Sources) -> DataFrame:
     """Latest-submission plan lines of sized projects, with raw amount and rates."""
-    totals = project_totals(src.floors)
-    dim = sized_projects(src.projects, totals)
+    return src.derived("plan_lines", lambda: _plan_lines(src))
+
+
+def _plan_lines(src: Sources) -> DataFrame:
+    dim = sized_of(src)
     latest = latest_plan_submission(src.plan_budgets)
     joined = latest.join(dim, latest["project_code"] == dim["_code"], "inner")
     return joined.select(
@@ -103,13 +116,16 @@ PLAN_RATE_COLUMNS = [
 
 def plan_rates(src: Sources) -> DataFrame:
     """Per-USF and per-desk plan rates for every line of each project's latest submission."""
-    return plan_lines(src).select(*PLAN_RATE_COLUMNS)
+    return src.derived("plan_rates", lambda: plan_lines(src).select(*PLAN_RATE_COLUMNS))
 
 
 def job_lines(src: Sources) -> DataFrame:
     """Ledger lines of sized projects with raw amounts and the ten rates."""
-    totals = project_totals(src.floors)
-    dim = sized_projects(src.projects, totals)
+    return src.derived("job_lines", lambda: _job_lines(src))
+
+
+def _job_lines(src: Sources) -> DataFrame:
+    dim = sized_of(src)
     jc = src.job_costs
     joined = jc.join(dim, jc["project_id"] == dim["_code"], "inner")
     rates = [per_usf(col, "project_total_usf").alias(f"{stem}_per_usf")
@@ -131,7 +147,7 @@ JOB_RATE_COLUMNS = [
 
 def job_cost_rates(src: Sources) -> DataFrame:
     """Ten per-USF and per-desk rates for every ledger line of a sized project."""
-    return job_lines(src).select(*JOB_RATE_COLUMNS)
+    return src.derived("job_cost_rates", lambda: job_lines(src).select(*JOB_RATE_COLUMNS))
 
 
 # Plain SQL (DuckDB, tables registered under their role names) stating the

@@ -17,8 +17,8 @@ from costgrid.plans.revised import (
     CONVERTED_REVISION_LINES_SQL,
     LATEST_REVISION_PER_BUDGET_SQL,
     REVISION_LINE_AMOUNTS_SQL,
-    latest_revision_per_budget,
-    revision_line_amounts,
+    latest_revisions_of,
+    line_amounts_of,
 )
 from costgrid.sources.loader import Sources
 
@@ -62,8 +62,8 @@ def fx_monthly_summary(fx_rates: DataFrame) -> DataFrame:
 
 def revised_amounts_asof_fx(src: Sources) -> DataFrame:
     """Revised line amounts in US dollars at the latest rate on or before the revision day."""
-    latest = latest_revision_per_budget(src.budgets, src.revisions)
-    lines = revision_line_amounts(src.revision_details).join(
+    latest = latest_revisions_of(src)
+    lines = line_amounts_of(src).join(
         latest.select("revision_uuid", "revised_date"), "revision_uuid", "inner"
     ).withColumn("_code", currency_code("currency"))
     usd = src.fx_rates.where(

@@ -24,13 +24,14 @@ from costgrid.plans.feeds import (
     latest_plan_submission,
     plan_rates,
     project_totals,
+    totals_of,
 )
 from costgrid.plans.revised import (
     LATEST_REVISION_PER_BUDGET_SQL,
     REVISED_LINE_RATES_SQL,
     REVISION_RANKS_SQL,
     _revised_category_sql,
-    latest_revision_per_budget,
+    latest_revisions_of,
     live_revision_details,
     newest_revisions,
     revised_line_rates,
@@ -83,7 +84,7 @@ def junk_category_details(revision_details: DataFrame) -> DataFrame:
 
 def _code_status(src: Sources) -> DataFrame:
     """Per project code: whether it is known, its uuid, and whether that uuid is sized."""
-    totals = project_totals(src.floors).select(
+    totals = totals_of(src).select(
         F.col("project_uuid").alias("_sized_uuid"), F.lit(True).alias("_sized"))
     codes = src.projects.select(F.col("id").alias("_code"), F.col("uuid").alias("_uuid"),
                                 F.lit(True).alias("_known"))
@@ -233,7 +234,7 @@ def revision_iteration_check(revisions: DataFrame, iterations: DataFrame) -> Dat
 
 def budget_currency_mix(src: Sources) -> DataFrame:
     """Latest live revisions and how many currencies their live lines mix."""
-    latest = latest_revision_per_budget(src.budgets, src.revisions)
+    latest = latest_revisions_of(src)
     per_rev = live_revision_details(src.revision_details).groupBy("revision_uuid").agg(
         F.count(F.lit(1)).alias("_lines"), F.count_distinct("currency").alias("_cur"))
     joined = latest.join(per_rev, "revision_uuid", "left")

@@ -27,7 +27,7 @@ from costgrid.functions import (
     revised_category,
 )
 from costgrid.operators import latest_per_key, rank_newest_first
-from costgrid.plans.feeds import DESK_DIVISOR_SQL, PROJECT_TOTALS_SQL, project_totals
+from costgrid.plans.feeds import DESK_DIVISOR_SQL, PROJECT_TOTALS_SQL, totals_of
 from costgrid.sources.loader import Sources
 
 
@@ -117,10 +117,24 @@ def attach_daily_rate(df: DataFrame, fx_rates: DataFrame, day: str = "revised_da
     return df.join(rates, cond, "left").drop("_fx_date", "_fx_code")
 
 
+def latest_revisions_of(src: Sources) -> DataFrame:
+    """``latest_revision_per_budget`` of the sources, built once per bundle."""
+    return src.derived("latest_revisions", lambda: latest_revision_per_budget(src.budgets, src.revisions))
+
+
+def line_amounts_of(src: Sources) -> DataFrame:
+    """``revision_line_amounts`` of the sources, built once per bundle."""
+    return src.derived("line_amounts", lambda: revision_line_amounts(src.revision_details))
+
+
 def converted_revision_lines(src: Sources) -> DataFrame:
     """Revised line amounts of the latest live revisions with their conversion factor."""
-    latest = latest_revision_per_budget(src.budgets, src.revisions)
-    lines = revision_line_amounts(src.revision_details).join(
+    return src.derived("converted_lines", lambda: _converted_revision_lines(src))
+
+
+def _converted_revision_lines(src: Sources) -> DataFrame:
+    latest = latest_revisions_of(src)
+    lines = line_amounts_of(src).join(
         latest.select("revision_uuid", "budget_uuid", "project_uuid", "revised_date"),
         "revision_uuid", "inner",
     )
@@ -135,8 +149,11 @@ def converted_revision_lines(src: Sources) -> DataFrame:
 
 def revised_line_rates(src: Sources) -> DataFrame:
     """Per-USF and per-desk revised rates per cleaned category and item of sized projects."""
-    totals = project_totals(src.floors)
-    lines = converted_revision_lines(src).join(totals, "project_uuid", "inner")
+    return src.derived("revised_line_rates", lambda: _revised_line_rates(src))
+
+
+def _revised_line_rates(src: Sources) -> DataFrame:
+    lines = converted_revision_lines(src).join(totals_of(src), "project_uuid", "inner")
     out = lines.select(
         "project_uuid", "project_total_usf", "project_total_desks", "category", "line_item",
         "revised_date",
@@ -150,8 +167,12 @@ def revised_line_rates(src: Sources) -> DataFrame:
 
 def revised_project_rates(src: Sources) -> DataFrame:
     """Per-USF and per-desk converted totals of each budget's latest live revision."""
-    totals = project_totals(src.floors)
-    latest = latest_revision_per_budget(src.budgets, src.revisions)
+    return src.derived("revised_project_rates", lambda: _revised_project_rates(src))
+
+
+def _revised_project_rates(src: Sources) -> DataFrame:
+    totals = totals_of(src)
+    latest = latest_revisions_of(src)
     per_rev = revision_totals(src.revision_details).join(
         latest.select("revision_uuid", "budget_uuid", "project_uuid", "revised_date"),
         "revision_uuid", "inner",
@@ -169,9 +190,9 @@ def revised_project_rates(src: Sources) -> DataFrame:
 
 def daily_fx_lookup(src: Sources) -> DataFrame:
     """Per revision day and line currency: how many daily rates match, and the largest."""
-    latest = latest_revision_per_budget(src.budgets, src.revisions)
+    latest = latest_revisions_of(src)
     pairs = (
-        revision_line_amounts(src.revision_details)
+        line_amounts_of(src)
         .join(latest.select("revision_uuid", "revised_date"), "revision_uuid", "inner")
         .select("revised_date", "currency")
         .distinct()

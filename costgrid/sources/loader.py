@@ -115,6 +115,7 @@ class Sources:
         self.fmt = fmt
         self._locations = dict(locations)
         self._frames: dict[str, DataFrame] = {}
+        self._derived: dict[str, DataFrame] = {}
 
     @classmethod
     def from_directory(cls, spark: SparkSession, directory: str, fmt: str = "parquet") -> Sources:
@@ -132,6 +133,13 @@ class Sources:
             self._frames[role] = load_source(self.spark, role, self.location(role), self.fmt)
         return self._frames[role]
 
+    def derived(self, key: str, build) -> DataFrame:
+        """A DataFrame derived from these sources, built once and shared by every job
+        that uses it. Only the lazy plan is kept; no data is cached."""
+        if key not in self._derived:
+            self._derived[key] = build()
+        return self._derived[key]
+
     def validate(self, roles=ROLES) -> None:
         """Check every role's schema now; raise before any job writes."""
         for role in roles:
