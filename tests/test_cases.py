@@ -115,3 +115,17 @@ def test_empty_inputs_give_empty_reports_with_full_schemas(spark):
     for build, n_cols in ((reports.line_report, 23), (reports.category_report, 22), (reports.project_report, 21)):
         df = build(empty)
         assert df.count() == 0 and len(df.columns) == n_cols
+
+
+def test_older_revisions_change_no_report(spark):
+    rows = golden_rows()
+    base = {name: _sorted_rows(build(sources_from_rows(spark, rows)))
+            for name, build in (("line", reports.line_report_rows), ("project", reports.project_report))}
+    rows["revisions"] = rows["revisions"] + [("r9", "b1", "i1", ts("01-15"), False, ts("01-16"))]
+    rows["revision_details"] = rows["revision_details"] + [
+        _line("x9", "r9", "hard_costs", "Walls", 99999, 99999, "$ USD"),
+        _line("x10", "r1", "hard_costs", "Doors", 5000, 5000, "$ USD", deleted=True),
+    ]
+    changed = sources_from_rows(spark, rows)
+    assert _sorted_rows(reports.line_report_rows(changed)) == base["line"]
+    assert _sorted_rows(reports.project_report(changed)) == base["project"]
