@@ -1,10 +1,11 @@
 """Scheduled publishing of the reports, and merging into a stored project report.
 
 ``publish_reports`` checks all nine sources against their declared schemas
-before building anything, then commits each report as a new version of its
-own table; the category report is rolled up from the committed line report. Readers see a version only after its commit marker exists, so a
-stopped run leaves the previous tables visible and a rerun commits again
-without appending twice.
+before building anything, then writes each report as a new version of its
+own table (the category report rolled up from the written line report) and
+commits all three with one publication marker. Readers see a publication
+only once its marker exists, so a stopped run leaves the previous three
+tables visible together and a rerun commits again without appending twice.
 
 ``merge_project_report`` keeps a stored project report keyed by project:
 it commits only the difference (new projects, changed rows, deletions of
@@ -14,34 +15,54 @@ rows are not rewritten and a rerun on the same sources commits nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costgrid.plans import reports
 from costgrid.sources.loader import Sources
-from costgrid.sources.tables import SnapshotTable, UpsertLog
+from costgrid.sources.tables import SnapshotTable, UpsertLog, new_version
 
 REPORT_TABLES = {"line": "line_report", "category": "category_report", "project": "project_report"}
 
 
 def publish_reports(src: Sources, root: str) -> DataFrame:
-    """Build the three reports and commit each under ``root``; one row per report with its row count."""
+    """Build the three reports and commit them together under ``root``; one row per report
+    with its row count."""
     spark = src.spark
     src.validate()
     tables = {report: SnapshotTable(spark, f"{root}/{name}") for report, name in REPORT_TABLES.items()}
-    tables["line"].commit(reports.line_report(src))
-    # The category roll-up reads the committed line report instead of
-    # recomputing every feed and join; the written table also cuts the lineage.
-    tables["category"].commit(reports.rollup_categories(tables["line"].read()))
-    tables["project"].commit(reports.project_report(src))
+    version = new_version()
+    staged = {"line": tables["line"].stage(reports.line_report(src), version)[1]}
+    # The category roll-up reads the staged line report instead of recomputing
+    # every feed and join; the written table also cuts the lineage.
+    lines = spark.read.parquet(staged["line"])
+    staged["category"] = tables["category"].stage(reports.rollup_categories(lines), version)[1]
+    staged["project"] = tables["project"].stage(reports.project_report(src), version)[1]
+    # One publication marker makes the three versions visible together; the
+    # per-table markers follow for readers of a single table.
+    publication = spark.createDataFrame(
+        [(version, report, path) for report, path in staged.items()],
+        "version STRING, report STRING, path STRING")
+    publication.coalesce(1).write.mode("errorifexists").json(f"{root}/_publications/{version}")
+    for report, path in staged.items():
+        tables[report].commit_staged(version, path)
     # Counting the committed files reads Parquet footers only.
-    counts = [(report, table.read().count()) for report, table in tables.items()]
+    counts = [(report, spark.read.parquet(path).count()) for report, path in staged.items()]
     return spark.createDataFrame(counts, "report STRING, rows_written BIGINT")
 
 
 def read_published(spark: SparkSession, root: str, report: str) -> DataFrame:
-    """The current committed version of a published report ('line', 'category' or 'project')."""
-    return SnapshotTable(spark, f"{root}/{REPORT_TABLES[report]}").read()
+    """A report ('line', 'category' or 'project') of the latest complete publication."""
+    try:
+        pubs = spark.read.schema("version STRING, report STRING, path STRING").json(
+            f"{root}/_publications/*")
+    except AnalysisException as exc:
+        raise FileNotFoundError(f"nothing published under {root}") from exc
+    latest = pubs.where(F.col("report") == report).agg(F.max(F.struct("version", "path"))).first()[0]
+    if latest is None:
+        raise FileNotFoundError(f"no published {report} report under {root}")
+    return spark.read.parquet(latest.path)
 
 
 def merge_project_report(src: Sources, root: str) -> DataFrame:

@@ -56,11 +56,20 @@ class SnapshotTable:
 
     def commit(self, df: DataFrame) -> str:
         """Write ``df`` as the new visible contents; return the version id."""
-        version = new_version()
+        version, data_path = self.stage(df)
+        self.commit_staged(version, data_path)
+        return version
+
+    def stage(self, df: DataFrame, version: str | None = None) -> tuple[str, str]:
+        """Write ``df`` as a version nobody sees yet; return (version, path)."""
+        version = version or new_version()
         data_path = f"{self.root}/v={version}"
         df.write.mode("errorifexists").parquet(data_path)
+        return version, data_path
+
+    def commit_staged(self, version: str, data_path: str) -> None:
+        """Make a staged version the visible contents."""
         _write_marker(self.spark, f"{self.root}/_commits/{version}", version, None, data_path, True)
-        return version
 
     def current(self) -> tuple[str, str] | None:
         markers = _read_markers(self.spark, self.root)

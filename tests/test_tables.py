@@ -85,3 +85,13 @@ def test_merge_project_report(spark, scratch_dir):
     latest_batch = spark.read.parquet(
         *[r.path for r in spark.read.json(f"{root}/_commits/*").where(F.col("seq") == log.last_seq()).collect()])
     assert latest_batch.count() == 2
+
+
+def test_stopped_publication_leaves_previous_reports_visible(spark, scratch_dir):
+    src = golden_sources(spark)
+    root = os.path.join(scratch_dir, "published")
+    publish.publish_reports(src, root)
+    # A later run that stopped after writing only its line report.
+    SnapshotTable(spark, f"{root}/line_report").stage(spark.range(1).toDF("x"))
+    assert publish.read_published(spark, root, "line").count() == 10
+    assert publish.read_published(spark, root, "category").count() == 6
