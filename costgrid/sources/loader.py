@@ -44,7 +44,7 @@ def _lossless(src: T.DataType, dst: T.DataType) -> bool:
     if isinstance(dst, T.StringType):
         return isinstance(src, T.StringType)
     if isinstance(dst, T.TimestampNTZType):
-        return isinstance(src, (T.TimestampNTZType, T.DateType))
+        return isinstance(src, (T.TimestampNTZType, T.DateType, T.TimestampType))
     return s is d
 
 
@@ -73,15 +73,35 @@ def check_schema(stored: T.StructType, declared: T.StructType, what: str = "sour
     return names
 
 
+def _utc_wall_clock(ts: Column) -> Column:
+    """A zoned timestamp as the local timestamp of its UTC wall clock.
+
+    Exact and independent of the session time zone: the instant's
+    microseconds since the epoch become the same microseconds after
+    1970-01-01 00:00 local time.
+    """
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
+def conformed_columns(stored: T.StructType, role: str) -> list[Column]:
+    """Declared columns of ``role`` selected from a frame with schema ``stored``."""
+    declared = schema_of(role)
+    names = check_schema(stored, declared, role)
+    by_name = {f.name: f for f in stored.fields}
+    cols: list[Column] = []
+    for name, field in zip(names, declared.fields):
+        c = F.col(f"`{name}`")
+        if isinstance(by_name[name].dataType, T.TimestampType) and isinstance(field.dataType, T.TimestampNTZType):
+            c = _utc_wall_clock(c)
+        cols.append(c.cast(field.dataType).alias(field.name))
+    return cols
+
+
 def conform(df: DataFrame, role: str) -> DataFrame:
     """Check ``df`` against the role's declared schema and select the declared columns."""
-    declared = schema_of(role)
-    names = check_schema(df.schema, declared, role)
-    cols: list[Column] = [
-        F.col(f"`{name}`").cast(field.dataType).alias(field.name)
-        for name, field in zip(names, declared.fields)
-    ]
-    return df.select(*cols)
+    return df.select(*conformed_columns(df.schema, role))
 
 
 def _is_table_name(location: str) -> bool:

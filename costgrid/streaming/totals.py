@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from costgrid.operators import newest_first_key
-from costgrid.schemas import schema_of
-from costgrid.sources.loader import check_schema
+from costgrid.sources.loader import conformed_columns
 from costgrid.sources.tables import UpsertLog
 
 
@@ -33,14 +32,11 @@ def stream_source(spark: SparkSession, role: str, directory: str, pattern: str =
     against the declared one before the stream starts.
     """
     stored = spark.read.option("pathGlobFilter", pattern).parquet(directory).schema
-    declared = schema_of(role)
-    names = check_schema(stored, declared, role)
+    columns = conformed_columns(stored, role)
     reader = spark.readStream.schema(stored).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(directory)
-    return raw.select(*[F.col(f"`{n}`").cast(f.dataType).alias(f.name)
-                        for n, f in zip(names, declared.fields)])
+    return reader.parquet(directory).select(*columns)
 
 
 def job_cost_totals_stream(job_costs: DataFrame, sized: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from costgrid.sources.loader import SchemaMismatchError, Sources, load_source
@@ -53,3 +54,18 @@ def test_validate_raises_before_any_job(spark):
     src = Sources(spark, {"projects": bad})
     with pytest.raises(SchemaMismatchError):
         src.validate(["projects"])
+
+
+def test_zoned_timestamps_become_their_utc_wall_clock(spark):
+    wall = datetime.datetime(2019, 4, 1, 15, 30, 0, 123456)
+    micros = int((wall - datetime.datetime(1970, 1, 1)) / datetime.timedelta(microseconds=1))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        raw = spark.range(1).select(
+            F.lit("b1").alias("uuid"), F.lit("p1").alias("project_uuid"), F.lit("Budget").alias("name"),
+            F.timestamp_micros(F.lit(micros)).alias("created_date"))
+        df = load_source(spark, "budgets", raw)
+        assert df.schema["created_date"].dataType == T.TimestampNTZType()
+        assert df.first().created_date == wall
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
