@@ -126,7 +126,7 @@ class UpsertLog:
         return markers.agg(F.max("seq")).first()[0]
 
     def write_batch(self, changes: DataFrame, seq: int, deleted: str | None = None,
-                    base: bool = False, skip_empty: bool = False) -> bool:
+                    skip_empty: bool = False) -> bool:
         """Commit ``changes`` as batch ``seq``; skip it if that batch is already committed.
 
         ``deleted`` names a boolean column marking rows that delete their key.
@@ -135,30 +135,44 @@ class UpsertLog:
         """
         if self.has_batch(seq):
             return False
+        data_path = self._write(changes, seq, deleted, "batch")
+        if skip_empty and self.spark.read.parquet(data_path).limit(1).count() == 0:
+            return False
+        _write_marker(self.spark, f"{self.root}/_commits/{seq:020d}", data_path.rsplit("-", 1)[-1],
+                      seq, data_path, False)
+        return True
+
+    def _write(self, changes: DataFrame, seq: int, deleted: str | None, kind: str) -> str:
         flag = F.col(deleted) if deleted else F.lit(False)
         out = changes.select(
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields],
             flag.alias("_deleted"),
             F.lit(seq).cast("bigint").alias("_seq"),
         )
-        version = new_version()
-        data_path = f"{self.root}/batch={seq:020d}-{version}"
+        data_path = f"{self.root}/{kind}={seq:020d}-{new_version()}"
         out.write.mode("errorifexists").parquet(data_path)
-        if skip_empty and self.spark.read.parquet(data_path).limit(1).count() == 0:
-            return False
-        _write_marker(self.spark, f"{self.root}/_commits/{seq:020d}", version, seq, data_path, base)
-        return True
+        return data_path
+
+    def _base(self) -> tuple[int, str] | None:
+        try:
+            bases = self.spark.read.schema(_MARKER_SCHEMA).json(f"{self.root}/_bases/*")
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                return None
+            raise
+        row = bases.agg(F.max(F.struct("seq", "path")).alias("b")).first()
+        return None if row is None or row.b is None else (row.b.seq, row.b.path)
 
     def read(self) -> DataFrame:
         """Current contents: the newest non-deleted change of each key."""
         markers = self._markers()
         empty = self.spark.createDataFrame([], self.schema)
-        if markers is None:
-            return empty
-        last_base = markers.where("base").agg(F.max("seq")).first()[0]
-        live = markers if last_base is None else markers.where(F.col("seq") >= last_base)
-        # One small row per committed batch.
-        paths = [r.path for r in live.select("path").distinct().collect()]
+        base = self._base()
+        paths = [base[1]] if base else []
+        if markers is not None:
+            later = markers if base is None else markers.where(F.col("seq") > base[0])
+            # One small row per committed batch after the base.
+            paths += [r.path for r in later.select("path").distinct().collect()]
         if not paths:
             return empty
         changes = self.spark.read.parquet(*paths)
@@ -169,8 +183,17 @@ class UpsertLog:
             *self.keys, *[F.col(f"_row.{v}").alias(v) for v in self.values]
         )
 
-    def compact(self) -> int:
-        """Commit the current contents as a new base batch; later reads start there."""
-        seq = (self.last_seq() or 0) + 1
-        self.write_batch(self.read(), seq, base=True)
+    def compact(self) -> int | None:
+        """Write the current contents as a base covering every committed batch, so later
+        reads start there. Batch numbers are untouched; compacting twice at the same
+        batch is a no-op."""
+        seq = self.last_seq()
+        if seq is None:
+            return None
+        base = self._base()
+        if base is not None and base[0] >= seq:
+            return seq
+        data_path = self._write(self.read(), seq, None, "base")
+        _write_marker(self.spark, f"{self.root}/_bases/{seq:020d}", data_path.rsplit("-", 1)[-1],
+                      seq, data_path, True)
         return seq

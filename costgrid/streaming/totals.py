@@ -78,11 +78,18 @@ def revision_detail_sums_stream(details: DataFrame) -> DataFrame:
 
 
 def run_into_log(totals: DataFrame, log: UpsertLog, checkpoint: str, name: str,
-                 available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start ``totals`` in update mode, committing each batch's changed keys into ``log``."""
+                 available_now: bool = True, processing_time: str | None = None,
+                 compact_every: int | None = None) -> StreamingQuery:
+    """Start ``totals`` in update mode, committing each batch's changed keys into ``log``.
+
+    With ``compact_every`` the log is compacted after every that many batches,
+    so reads stay short on a long-running stream.
+    """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         log.write_batch(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            log.compact()
 
     writer = (totals.writeStream.outputMode("update").queryName(name)
               .option("checkpointLocation", checkpoint).foreachBatch(commit))

@@ -34,10 +34,12 @@ def test_job_cost_totals_survive_restart(spark, scratch_dir):
     sized = feeds.sized_projects(src.projects, feeds.project_totals(src.floors))
 
     def run():
-        stream = streams.stream_source(spark, "job_costs", landing, pattern="*.parquet")
+        stream = streams.stream_source(spark, "job_costs", landing, pattern="*.parquet",
+                                       max_files_per_trigger=1)
         totals = streams.job_cost_totals_stream(stream, sized)
         log = UpsertLog(spark, table, ["project_uuid"], totals.schema)
-        streams.run_into_log(totals, log, checkpoint, "job_cost_totals_test").awaitTermination()
+        streams.run_into_log(totals, log, checkpoint, "job_cost_totals_test",
+                             compact_every=2).awaitTermination()
         return log
 
     def land(folder):

@@ -37,8 +37,13 @@ def test_upsert_log_replay_and_delete(spark, scratch_dir):
     change = spark.createDataFrame([("a", 10, False), ("b", None, True)], "k STRING, v BIGINT, gone BOOLEAN")
     log.write_batch(change, 1, deleted="gone")
     assert sorted(log.read().collect()) == [("a", 10)]
-    log.compact()
+    assert log.compact() == 1
     assert sorted(log.read().collect()) == [("a", 10)]
+    # Batch numbering continues after a compaction.
+    assert log.write_batch(spark.createDataFrame([("c", 3)], schema), 2)
+    assert sorted(log.read().collect()) == [("a", 10), ("c", 3)]
+    assert log.compact() == 2 and log.compact() == 2
+    assert sorted(log.read().collect()) == [("a", 10), ("c", 3)]
 
 
 def test_publish_reports_rerun_gives_same_tables(spark, scratch_dir):
