@@ -398,37 +398,46 @@ def _stream_dirs(spark, source, name):
     return checkpoint, _table_root(spark, source, f"{name}-{bound}")
 
 
-def _run_stream(spark, source, name, totals, keys):
+def _run_stream(spark, source, name, totals, keys, every):
     checkpoint, table = _stream_dirs(spark, source, name)
     log = UpsertLog(spark, table, keys, totals.schema)
-    query = streams.run_into_log(totals, log, checkpoint, f"{name}_{_tag(source)}")
+    query = streams.run_into_log(totals, log, checkpoint, f"{name}_{_tag(source)}",
+                                 available_now=every is None, processing_time=every,
+                                 compact_every=STREAM_COMPACT_EVERY)
     query.awaitTermination()
     return log.read()
 
 
+# Stream tables are compacted after this many micro-batches.
+STREAM_COMPACT_EVERY = 100
+
+
 def _stream_of(spark, source, role):
     directory = os.fspath(source).rstrip("/")
     return streams.stream_source(spark, role, directory, pattern=f"{role}.parquet")
 
 
-def stream_job_cost_totals(spark, source):
-    """Stream ledger lines into per-project totals; return the totals table."""
+def stream_job_cost_totals(spark, source, every: str | None = None):
+    """Stream ledger lines into per-project totals; return the totals table.
+
+    Without ``every`` the job processes the files present and stops; with an
+    interval such as '1 minute' it keeps running.
+    """
     src = sources_for(spark, source)
-    sized = feeds.sized_projects(src.projects, feeds.project_totals(src.floors))
-    totals = streams.job_cost_totals_stream(_stream_of(spark, source, "job_costs"), sized)
-    return _run_stream(spark, source, "stream_job_cost_totals", totals, ["project_uuid"])
+    totals = streams.job_cost_totals_stream(_stream_of(spark, source, "job_costs"), feeds.sized_of(src))
+    return _run_stream(spark, source, "stream_job_cost_totals", totals, ["project_uuid"], every)
 
 
-def stream_latest_revisions(spark, source):
+def stream_latest_revisions(spark, source, every: str | None = None):
     """Stream revisions into the newest revision per budget; return that table."""
     totals = streams.latest_revisions_stream(_stream_of(spark, source, "revisions"))
-    return _run_stream(spark, source, "stream_latest_revisions", totals, ["budget_uuid"])
+    return _run_stream(spark, source, "stream_latest_revisions", totals, ["budget_uuid"], every)
 
 
-def stream_revision_detail_sums(spark, source):
+def stream_revision_detail_sums(spark, source, every: str | None = None):
     """Stream revision lines into live totals per revision; return that table."""
     totals = streams.revision_detail_sums_stream(_stream_of(spark, source, "revision_details"))
-    return _run_stream(spark, source, "stream_revision_detail_sums", totals, ["revision_uuid"])
+    return _run_stream(spark, source, "stream_revision_detail_sums", totals, ["revision_uuid"], every)
 
 
 def revised_totals_by_iteration(spark, source):
