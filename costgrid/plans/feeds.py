@@ -70,7 +70,10 @@ def latest_plan_submission(plan_budgets: DataFrame) -> DataFrame:
     id); every row sharing the winner's id survives, so a submission's lines
     stay together.
     """
-    winners = latest_per_key(plan_budgets, ["project_code"], "submitted_date", "id", ["id"])
+    # Largest id per code and day by hash aggregation first; the newest-first
+    # choice then runs over one row per code and day.
+    per_day = plan_budgets.groupBy("project_code", "submitted_date").agg(F.max("id").alias("id"))
+    winners = latest_per_key(per_day, ["project_code"], "submitted_date", "id", ["id"])
     # A semi join ignores repeated ids on its right side, so no distinct is needed.
     ids = winners.where(F.col("id").isNotNull()).select("id")
     return plan_budgets.join(ids, "id", "left_semi").select(*plan_budgets.columns)

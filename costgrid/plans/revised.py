@@ -63,10 +63,18 @@ def latest_revision_per_budget(budgets: DataFrame, revisions: DataFrame) -> Data
     )
 
 
-def _amounts(grouped) -> DataFrame:
-    return grouped.agg(
-        F.sum("final_cost").alias("_budget"),
-        F.sum("initial_cost").alias("_initial"),
+def _amounts(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Final and initial sums and the largest currency text per ``keys``; sums above 0 only.
+
+    Lines are first summed per key and currency by a hash aggregation, which
+    combines rows before the shuffle; the largest currency text needs a
+    sort-based aggregation, which then only sees one row per key and currency.
+    """
+    per_currency = lines.groupBy(*keys, "currency").agg(
+        F.sum("final_cost").alias("_f"), F.sum("initial_cost").alias("_i"))
+    return per_currency.groupBy(*keys).agg(
+        F.sum("_f").alias("_budget"),
+        F.sum("_i").alias("_initial"),
         F.max("currency").alias("currency"),
     ).where(F.col("_budget") > 0)
 
@@ -74,7 +82,7 @@ def _amounts(grouped) -> DataFrame:
 def revision_line_amounts(details: DataFrame) -> DataFrame:
     """Live, non-junk lines summed per revision, raw category and raw description."""
     live = live_revision_details(details).where(~is_junk_label(revised_category("category")))
-    sums = _amounts(live.groupBy("revision_uuid", "category", "cost_description"))
+    sums = _amounts(live, ["revision_uuid", "category", "cost_description"])
     return sums.select(
         "revision_uuid",
         F.col("category").alias("raw_category"),
@@ -90,7 +98,7 @@ def revision_line_amounts(details: DataFrame) -> DataFrame:
 
 def revision_totals(details: DataFrame) -> DataFrame:
     """All live lines of each revision summed into one amount (negative lines net off)."""
-    sums = _amounts(live_revision_details(details).groupBy("revision_uuid"))
+    sums = _amounts(live_revision_details(details), ["revision_uuid"])
     return sums.select(
         "revision_uuid",
         exact_double("_budget").alias("budget"),
