@@ -302,16 +302,18 @@ def duplicate_plan_rows(plan_budgets: DataFrame) -> DataFrame:
 def plan_submission_history(plan_budgets: DataFrame) -> DataFrame:
     """Per project code: submissions, lines, dates, and the submission the reports use."""
     base = plan_budgets.where(F.col("project_code").isNotNull())
-    summary = latest_per_key(
-        base, ["project_code"], "submitted_date", "id", ["id"],
-        extra_aggs=[
-            F.count_distinct("id").alias("submissions"),
-            F.count(F.lit(1)).alias("lines"),
-            _count_if(F.col("submitted_date").isNull()).alias("undated_lines"),
-            F.min("submitted_date").alias("first_submitted"),
-            F.max("submitted_date").alias("last_submitted"),
-        ],
-    ).withColumnRenamed("id", "latest_id")
+    counts = base.groupBy("project_code").agg(
+        F.count_distinct("id").alias("submissions"),
+        F.count(F.lit(1)).alias("lines"),
+        _count_if(F.col("submitted_date").isNull()).alias("undated_lines"),
+        F.min("submitted_date").alias("first_submitted"),
+        F.max("submitted_date").alias("last_submitted"),
+    )
+    # The winner is chosen over one row per code and day (largest id of the day).
+    per_day = base.groupBy("project_code", "submitted_date").agg(F.max("id").alias("id"))
+    winners = latest_per_key(per_day, ["project_code"], "submitted_date", "id", ["id"]).select(
+        F.col("project_code").alias("_wc"), F.col("id").alias("latest_id"))
+    summary = counts.join(winners, F.col("project_code") == F.col("_wc"), "inner").drop("_wc")
     per_id = base.where(F.col("id").isNotNull()).groupBy(
         F.col("project_code").alias("_c"), F.col("id").alias("_id")).agg(
         F.count(F.lit(1)).alias("_n"))
