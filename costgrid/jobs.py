@@ -321,6 +321,11 @@ def fx_monthly_summary(spark, source):
     return fx_checks.fx_monthly_summary(sources_for(spark, source).fx_rates)
 
 
+def plan_rates_usd(spark, source):
+    """Plan rates in US dollars at the latest rate on or before the submission day."""
+    return fx_checks.plan_rates_usd(sources_for(spark, source))
+
+
 def revised_amounts_asof_fx(spark, source):
     """Revised line amounts in US dollars at the latest rate on or before the revision day."""
     return fx_checks.revised_amounts_asof_fx(sources_for(spark, source))

@@ -101,6 +101,7 @@ def _plan_lines(src: Sources) -> DataFrame:
     return joined.select(
         "project_uuid", "project_total_usf", "project_total_desks",
         F.col("project_code"),
+        F.col("submitted_date"),
         F.col("signed_off_date").alias("plan_sign_date"),
         plan_category("category").alias("category"),
         F.lower("description").alias("line_item"),

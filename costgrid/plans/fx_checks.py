@@ -20,6 +20,7 @@ from costgrid.plans.revised import (
     latest_revisions_of,
     line_amounts_of,
 )
+from costgrid.plans.feeds import LATEST_PLAN_SUBMISSION_SQL, PROJECT_TOTALS_SQL, plan_lines
 from costgrid.sources.loader import Sources
 
 # Currency the as-of conversion targets.
@@ -81,6 +82,41 @@ def revised_amounts_asof_fx(src: Sources) -> DataFrame:
     )
 
 
+def _usd_daily(fx_rates: DataFrame) -> DataFrame:
+    """Largest non-null rate to US dollars per currency and day."""
+    return fx_rates.where(
+        (F.col("to_currency") == TARGET_CURRENCY) & F.col("rate").isNotNull()
+    ).groupBy(F.col("from_currency").alias("_code"), F.col("date").alias("_day")).agg(
+        F.max("rate").alias("rate"))
+
+
+def plan_rates_usd(src: Sources) -> DataFrame:
+    """Plan rates in US dollars at the latest rate on or before the submission day.
+
+    The reports never convert plan amounts; this puts plan budgets in the
+    same currency as converted revised budgets. The plan currency is read as
+    an ISO code after trimming and upper-casing ('Usd ' is USD); US dollars
+    convert at 1, other codes without any earlier rate give NULL.
+    """
+    lines = plan_lines(src).withColumn("_code", F.upper(F.trim("plan_currency"))) \
+        .withColumn("_day", F.col("submitted_date"))
+    answers = asof_lookup(lines, _usd_daily(src.fx_rates), series="_code", date="_day", value="rate")
+    answers = answers.select(F.col("_code").alias("_a_code"), F.col("_day").alias("_a_day"),
+                             F.col("value_date").alias("_rate_date"), F.col("asof_value").alias("_rate"))
+    joined = lines.join(
+        answers, (F.col("_code") == F.col("_a_code")) & (F.col("_day") == F.col("_a_day")), "left")
+    is_usd = F.col("_code") == F.lit(TARGET_CURRENCY)
+    usd_rate = F.when(is_usd, F.lit(1.0)).otherwise(F.col("_rate"))
+    return joined.select(
+        "project_uuid", "category", "line_item", "plan_currency", "submitted_date",
+        F.when(is_usd, F.lit(None).cast("date")).otherwise(F.col("_rate_date")).alias("rate_date"),
+        usd_rate.alias("usd_rate"),
+        "plan_budget_per_usf",
+        (F.col("plan_budget_per_usf") * usd_rate).alias("plan_budget_usd_per_usf"),
+        (F.col("plan_budget_per_desk") * usd_rate).alias("plan_budget_usd_per_desk"),
+    )
+
+
 # Plain SQL (DuckDB).
 
 FX_COVERAGE_GAPS_SQL = f"""
@@ -122,3 +158,29 @@ FROM l JOIN d ON d.revision_uuid = l.revision_uuid
   AND d.raw_description IS NOT DISTINCT FROM l.raw_description
 LEFT JOIN usd u ON u.from_currency = RIGHT(l.currency, 3) AND u.date = d.rate_date
 """
+
+PLAN_RATES_USD_SQL = f"""
+WITH pt AS ({PROJECT_TOTALS_SQL}),
+usd AS (SELECT from_currency, date, MAX(rate) AS rate FROM fx_rates
+        WHERE to_currency = 'USD' AND rate IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT pt.project_uuid, pt.project_total_usf, pt.project_total_desks,
+             COALESCE(REPLACE(UPPER(REPLACE(REPLACE(b.category, 'ß', 'SS'), '_', ' ')), 'COSTS', 'COST'), 'OTHER')
+               AS category,
+             LOWER(b.description) AS line_item, b.currency AS plan_currency, b.submitted_date,
+             UPPER(TRIM(b.currency)) AS code,
+             CAST(b.initial_cost AS DOUBLE) / pt.project_total_usf AS plan_budget_per_usf,
+             CAST(b.initial_cost AS DOUBLE) / CASE WHEN pt.project_total_desks = 0 THEN 1
+                                                   ELSE pt.project_total_desks END AS plan_budget_per_desk
+      FROM ({LATEST_PLAN_SUBMISSION_SQL}) b
+      JOIN projects p ON p.id = b.project_code
+      JOIN pt ON pt.project_uuid = p.uuid),
+d AS (SELECT l.*, (SELECT MAX(u.date) FROM usd u WHERE u.from_currency = l.code
+                     AND u.date <= l.submitted_date) AS asof_date FROM l)
+SELECT d.project_uuid, d.category, d.line_item, d.plan_currency, d.submitted_date,
+       CASE WHEN d.code = 'USD' THEN NULL ELSE d.asof_date END AS rate_date,
+       CASE WHEN d.code = 'USD' THEN 1.0 ELSE u.rate END AS usd_rate,
+       d.plan_budget_per_usf,
+       d.plan_budget_per_usf * CASE WHEN d.code = 'USD' THEN 1.0 ELSE u.rate END AS plan_budget_usd_per_usf,
+       d.plan_budget_per_desk * CASE WHEN d.code = 'USD' THEN 1.0 ELSE u.rate END AS plan_budget_usd_per_desk
+FROM d LEFT JOIN usd u ON u.from_currency = d.code AND u.date = d.asof_date
+"""

@@ -103,6 +103,7 @@ CASES = {
     "fx_monthly_summary": (lambda s: fx_checks.fx_monthly_summary(s.fx_rates), fx_checks.FX_MONTHLY_SUMMARY_SQL),
     "revised_amounts_asof_fx": (fx_checks.revised_amounts_asof_fx, fx_checks.REVISED_AMOUNTS_ASOF_FX_SQL),
     "category_crosswalk": (quality.category_crosswalk, quality.CATEGORY_CROSSWALK_SQL),
+    "plan_rates_usd": (fx_checks.plan_rates_usd, fx_checks.PLAN_RATES_USD_SQL),
     "revised_totals_by_iteration": (phases.revised_totals_by_iteration,
                                     phases.REVISED_TOTALS_BY_ITERATION_SQL),
     **{f"load_{role}": ((lambda r: (lambda s: s.get(r)))(role), sql) for role, sql in LOAD_SQL.items()},
