@@ -191,8 +191,7 @@ def allocate_floors_by_desk(spark, source):
 def floor_spend_totals(spark, source):
     """Plan, revised, paid and projected amounts allocated to each floor by area."""
     src = sources_for(spark, source)
-    alloc = allocation.allocate_to_floors(reports.line_report_rows(src), src.floors, "area")
-    return allocation.floor_spend_totals(alloc)
+    return allocation.floor_spend_totals(reports.line_report_rows(src), src.floors)
 
 
 def reconcile_totals(spark, source):

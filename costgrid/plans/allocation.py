@@ -41,10 +41,24 @@ def allocate_to_floors(lines: DataFrame, floors: DataFrame, basis: str = "area")
                          *[(F.col(f"{stem}{suffix}") * F.col("_w")).alias(stem) for stem in STEMS])
 
 
-def floor_spend_totals(allocation: DataFrame) -> DataFrame:
-    """Plan, revised, paid and projected amounts per floor."""
-    return allocation.groupBy("floor_id", "project_uuid").agg(
-        *[F.sum(c).alias(c) for c in ("plan_budget", "revised_budget", "paid", "projected")])
+FLOOR_TOTAL_STEMS = ("plan_budget", "revised_budget", "paid", "projected")
+
+
+def floor_spend_totals(lines: DataFrame, floors: DataFrame) -> DataFrame:
+    """Plan, revised, paid and projected amounts allocated to each floor by area.
+
+    A floor's share of every line row is the row's per-USF rate times the
+    floor's area, so its total is its area times the project's summed
+    rates. Summing per project first and then joining the floors gives the
+    totals without building every (line row, floor) pair.
+    """
+    rates = lines.groupBy(F.col("project_uuid").alias("_p")).agg(
+        *[F.sum(f"{s}_per_usf").alias(f"_{s}") for s in FLOOR_TOTAL_STEMS])
+    weight = F.coalesce(F.col("floor_usf"), F.lit(UNKNOWN_FLOOR_USF)).cast("double")
+    f = floors.where(F.col("project_uuid").isNotNull()).select("floor_id", "project_uuid", weight.alias("_w"))
+    joined = f.join(rates, F.col("project_uuid") == F.col("_p"), "inner")
+    return joined.select("floor_id", "project_uuid",
+                         *[(F.col(f"_{s}") * F.col("_w")).alias(s) for s in FLOOR_TOTAL_STEMS])
 
 
 def reconcile_totals(src, lines: DataFrame, projects_report: DataFrame,

@@ -41,8 +41,7 @@ CASES = {
         lambda s: allocation.allocate_to_floors(reports.line_report_rows(s), s.floors, "desk"),
         allocation.ALLOCATE_FLOORS_BY_DESK_SQL),
     "floor_spend_totals": (
-        lambda s: allocation.floor_spend_totals(
-            allocation.allocate_to_floors(reports.line_report_rows(s), s.floors, "area")),
+        lambda s: allocation.floor_spend_totals(reports.line_report_rows(s), s.floors),
         allocation.FLOOR_SPEND_TOTALS_SQL),
     "reconcile_totals": (
         lambda s: allocation.reconcile_totals(s, reports.line_report_rows(s), reports.project_report(s)),
