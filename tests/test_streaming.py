@@ -82,3 +82,31 @@ def test_latest_revisions_and_detail_sums(spark, scratch_dir):
                 F.count(F.lit(1)).alias("lines"), F.sum("final_cost").cast("double").alias("final_total"),
                 F.sum("initial_cost").cast("double").alias("initial_total"), F.max("synced_at").alias("last_synced"))
         assert _collect_sorted(got.select(*expected.columns)) == _collect_sorted(expected)
+
+
+def test_latest_revisions_with_late_rows_in_any_order(spark, scratch_dir):
+    from costgrid.plans import revised
+
+    source = data_dir("odd")
+    src = Sources.from_directory(spark, source)
+    ranked = revised.revision_ranks(src.revisions).select("uuid", "rn")
+    revs = src.revisions.join(ranked, "uuid")
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    # Arrival order: second-newest revisions first, then everything older, then the newest last.
+    waves = [revs.where("rn = 2"), revs.where("rn > 2"), revs.where("rn = 1")]
+    checkpoint = os.path.join(scratch_dir, "ckpt")
+    log = None
+    for i, wave in enumerate(waves):
+        staged = os.path.join(scratch_dir, f"wave{i}")
+        wave.drop("rn").coalesce(1).write.parquet(staged)
+        for name in os.listdir(staged):
+            if name.endswith(".parquet"):
+                os.rename(os.path.join(staged, name), os.path.join(landing, f"wave{i}-{name}"))
+        totals = streams.latest_revisions_stream(
+            streams.stream_source(spark, "revisions", landing, pattern="*.parquet"))
+        log = UpsertLog(spark, os.path.join(scratch_dir, "latest"), ["budget_uuid"], totals.schema)
+        streams.run_into_log(totals, log, checkpoint, f"late_rows_{i}").awaitTermination()
+    expected = revs.where("rn = 1").select("budget_uuid", F.col("uuid").alias("revision_uuid"),
+                                            "created_date", "is_deleted")
+    assert _collect_sorted(log.read().select(*expected.columns)) == _collect_sorted(expected)
