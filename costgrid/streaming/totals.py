@@ -15,11 +15,13 @@ counted twice or missed.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from costgrid.operators import newest_first_key
+from costgrid.schemas import schema_of
 from costgrid.sources.loader import conformed_columns
 from costgrid.sources.tables import UpsertLog
 
@@ -29,9 +31,15 @@ def stream_source(spark: SparkSession, role: str, directory: str, pattern: str =
     """Files of ``role`` arriving in ``directory`` as a stream, in the declared schema.
 
     The stored schema is taken from the files already present and checked
-    against the declared one before the stream starts.
+    against the declared one before the stream starts; a folder with no
+    files yet is read with the declared schema.
     """
-    stored = spark.read.option("pathGlobFilter", pattern).parquet(directory).schema
+    try:
+        stored = spark.read.option("pathGlobFilter", pattern).parquet(directory).schema
+    except AnalysisException as exc:
+        if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
+            raise
+        stored = schema_of(role)
     columns = conformed_columns(stored, role)
     reader = spark.readStream.schema(stored).option("pathGlobFilter", pattern)
     if max_files_per_trigger:

@@ -110,3 +110,26 @@ def test_latest_revisions_with_late_rows_in_any_order(spark, scratch_dir):
     expected = revs.where("rn = 1").select("budget_uuid", F.col("uuid").alias("revision_uuid"),
                                             "created_date", "is_deleted")
     assert _collect_sorted(log.read().select(*expected.columns)) == _collect_sorted(expected)
+
+
+def test_stream_starts_on_an_empty_folder(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    checkpoint = os.path.join(scratch_dir, "ckpt")
+
+    def run():
+        totals = streams.revision_detail_sums_stream(
+            streams.stream_source(spark, "revision_details", landing, pattern="*.parquet"))
+        log = UpsertLog(spark, os.path.join(scratch_dir, "sums"), ["revision_uuid"], totals.schema)
+        streams.run_into_log(totals, log, checkpoint, "empty_start").awaitTermination()
+        return log
+
+    assert run().read().count() == 0
+    src = Sources.from_directory(spark, data_dir("odd"))
+    staged = os.path.join(scratch_dir, "staged")
+    src.revision_details.coalesce(1).write.parquet(staged)
+    for name in os.listdir(staged):
+        if name.endswith(".parquet"):
+            os.rename(os.path.join(staged, name), os.path.join(landing, name))
+    live = src.revision_details.where(F.col("is_deleted") == F.lit(False))
+    assert run().read().count() == live.select("revision_uuid").distinct().count()
