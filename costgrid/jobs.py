@@ -24,7 +24,7 @@ from costgrid.streaming import totals as streams
 
 def _tag(source) -> str:
     if isinstance(source, Sources):
-        key = repr(sorted((k, str(v)) for k, v in source._locations.items()))
+        key = source.identity()
     else:
         key = os.path.abspath(os.fspath(source))
     return hashlib.sha1(key.encode()).hexdigest()[:12]

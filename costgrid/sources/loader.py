@@ -143,6 +143,10 @@ class Sources:
         base = directory.rstrip("/")
         return cls(spark, {role: f"{base}/{role}.{fmt}" for role in ROLES}, fmt)
 
+    def identity(self) -> str:
+        """A stable text naming where every role comes from (paths and table names)."""
+        return repr(sorted((role, str(loc)) for role, loc in self._locations.items()))
+
     def location(self, role: str):
         if role not in self._locations:
             raise KeyError(f"no location given for source role {role!r}")
