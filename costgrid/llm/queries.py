@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costgrid.llm import exact_dedup, language, mixing, packing, simhash, token_files
+from costgrid.llm import exact_dedup, language, licenses, line_dedup, mixing, packing, simhash, token_files, topk
 from costgrid.llm.storage import new_folder
 from costgrid.llm.tokens import default_tokenizer
 
@@ -59,3 +59,21 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus with its sources mixed by the square root of their sizes."""
     return mixing.mix_sources(_documents(spark, folder))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return topk.top_matches(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices of every document."""
+    return licenses.scan_licenses(_documents(spark, folder)).select(
+        "doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus without passages of several lines that it already contains."""
+    return line_dedup.drop_repeated_passages(_documents(spark, folder))
