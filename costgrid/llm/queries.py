@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costgrid.llm import exact_dedup, language, licenses, line_dedup, mixing, packing, simhash, token_files, topk
+from costgrid.llm import (
+    exact_dedup, language, language_model, licenses, line_dedup, mixing, packing, simhash, token_files, topk)
 from costgrid.llm.storage import new_folder
 from costgrid.llm.tokens import default_tokenizer
 
@@ -77,3 +78,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus without passages of several lines that it already contains."""
     return line_dedup.drop_repeated_passages(_documents(spark, folder))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, learned on six sevenths of them."""
+    documents = _documents(spark, folder).select("doc_id", "text", (_fold(7) == 2).alias("held_out"))
+    return language_model.score_documents(documents)
