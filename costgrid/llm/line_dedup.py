@@ -56,17 +56,19 @@ def drop_repeated_passages(documents: DataFrame, lines_per_chunk: int = 3) -> Da
               .where("size(col) > 1")
               .select(F.struct("doc_id", "text_key", "pos").alias("place"), F.array_join("col", "\n").alias("chunk"))
               .withColumn("digest", F.xxhash64("chunk")))
+    # The lists below grow with the corpus. Merge joins keep one plan at every size, and adaptive
+    # execution still splits their hot keys.
     repeated = written(
         chunks.groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("last"))
         .where("first != last").select("digest"), "repeated-digests")
-    copies = written(chunks.join(repeated, "digest", "left_semi"), "repeated-chunks")
+    copies = written(chunks.join(repeated.hint("merge"), "digest", "left_semi"), "repeated-chunks")
     firsts = written(copies.groupBy("digest", "chunk").agg(F.min("place").alias("first")), "first-chunks")
-    surplus = copies.join(firsts, ["digest", "chunk"]).where("place != first").select("place.*").distinct()
+    surplus = copies.join(firsts.hint("merge"), ["digest", "chunk"]).where("place != first").select("place.*").distinct()
     surplus = written(
         surplus.groupBy("doc_id", "text_key").agg(F.collect_list("pos").alias("surplus"))
         .withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"}), "surplus-chunks")
 
-    marked = documents.join(surplus, documents["doc_id"].eqNullSafe(surplus["_doc_id"]) & (
+    marked = documents.join(surplus.hint("merge"), documents["doc_id"].eqNullSafe(surplus["_doc_id"]) & (
         text_key == surplus["_text_key"]), "left")
     parts = line_chunks(documents["text"], lines_per_chunk)
     kept = F.flatten(F.filter(parts, lambda chunk, i: ~F.array_contains(F.col("surplus"), i)))
