@@ -12,16 +12,35 @@ import numpy as np
 
 END = 0
 _WORDS_PER_CLASS = 32
-_WINDOW = 16  # steps between two updates of the weights, and scored at once
+_WINDOW = 16  # steps between two updates of the weights
+_SCORED_STEPS = 64  # steps whose states are kept to be scored at once
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x = np.exp(x - x.max(1, keepdims=True))
+    return x / x.sum(1, keepdims=True)
+
+
+def _log_chance(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The logarithm of the chosen column's softmax in each row."""
+    x -= x.max(1, keepdims=True)
+    picked = x[np.arange(len(x)), chosen]
+    return picked - np.log(np.exp(x, out=x) @ np.ones(x.shape[1], x.dtype))
+
+
+def _summed_rows(like: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Zeros like ``like``, to whose numbered ``rows`` the ``values`` are added."""
+    out = np.zeros_like(like)
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    if len(starts):
+        out[rows[starts]] = np.add.reduceat(values[order], starts)
+    return out
 
 
 class GatedModel:
@@ -81,9 +100,9 @@ class GatedModel:
             size, flat = lengths[group], np.concatenate([documents[i] for i in group])
             starts = np.cumsum(size) - size
             state, before = np.zeros((len(group), self.hidden), np.float32), np.full(len(group), END)
-            for at in range(0, size[0], _WINDOW):
+            for at in range(0, size[0], _SCORED_STEPS):
                 states, targets, owners = [], [], []
-                for step in range(at, min(at + _WINDOW, size[0])):
+                for step in range(at, min(at + _SCORED_STEPS, size[0])):
                     active = int(np.searchsorted(-size, -step, side="left"))
                     state = self._step(before[:active], state[:active])[0]
                     before = flat[starts[:active] + step]
@@ -97,16 +116,15 @@ class GatedModel:
     def _log_likelihood(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
         w = self.weights
         classes = np.where(targets == self.words, len(w["word"]), targets // _WORDS_PER_CLASS)
-        found = _log_softmax(states @ w["class"] + w["class_bias"])[np.arange(len(targets)), classes]
+        found = _log_chance(states @ w["class"] + w["class_bias"], classes)
         order = np.argsort(classes, kind="stable")
         ends = np.searchsorted(classes[order], np.arange(len(w["word"]) + 1))
         for c in np.flatnonzero(np.diff(ends)):
-            rows = order[ends[c]:ends[c + 1]]
-            inner = _log_softmax(states[rows] @ w["word"][c].T + w["word_bias"][c])
-            found[rows] += inner[np.arange(len(rows)), targets[rows] % _WORDS_PER_CLASS]
+            at = order[ends[c]:ends[c + 1]]
+            found[at] += _log_chance(states[at] @ w["word"][c].T + w["word_bias"][c], targets[at] % _WORDS_PER_CLASS)
         return found
 
-    def train(self, text: np.ndarray, rate: float = 0.05, rows: int = 16) -> GatedModel:
+    def train(self, text: np.ndarray, rate: float = 0.1, rows: int = 64) -> GatedModel:
         """Adjust the weights to a stream of documents by truncated backpropagation.
 
         The stream is read in ``rows`` parallel parts; the state crosses windows and starts anew with
@@ -130,28 +148,28 @@ class GatedModel:
     def _gradients(self, inputs: np.ndarray, targets: np.ndarray,
                    state: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         w, h = self.weights, self.hidden
-        out = {k: np.zeros_like(v) for k, v in w.items()}
         steps, reached = [], []
         for words in inputs:
             state = np.where(words[:, None] == END, np.float32(0), state)
             after, *gates = self._step(words, state)
             steps.append((words, state, *gates))
             reached.append(state := after)
-        states = np.concatenate(reached)
-        flat = targets.ravel()
+        states, flat = np.concatenate(reached), targets.ravel()
         known = np.flatnonzero(flat != self.words)
         classes = np.where(flat == self.words, len(w["word"]), flat // _WORDS_PER_CLASS)
-        wrong = np.exp(_log_softmax(states @ w["class"] + w["class_bias"]))
+        wrong = _softmax(states @ w["class"] + w["class_bias"])
         wrong[np.arange(len(flat)), classes] -= 1
-        out["class"], out["class_bias"] = states.T @ wrong, wrong.sum(0)
-        back = wrong @ w["class"].T
         classes, own = classes[known], states[known]
-        weights = w["word"][classes]
-        inner = np.exp(_log_softmax(np.einsum("nh,nwh->nw", own, weights) + w["word_bias"][classes]))
+        words_of = w["word"][classes]
+        inner = _softmax(np.einsum("nh,nwh->nw", own, words_of) + w["word_bias"][classes])
         inner[np.arange(len(known)), flat[known] % _WORDS_PER_CLASS] -= 1
-        np.add.at(out["word"], classes, inner[:, :, None] * own[:, None, :])
-        np.add.at(out["word_bias"], classes, inner)
-        back[known] += np.einsum("nw,nwh->nh", inner, weights)
+        back = wrong @ w["class"].T
+        back[known] += np.einsum("nw,nwh->nh", inner, words_of)
+        out = {"class": states.T @ wrong, "class_bias": wrong.sum(0),
+               "word": _summed_rows(w["word"], classes, inner[:, :, None] * own[:, None, :]),
+               "word_bias": _summed_rows(w["word_bias"], classes, inner),
+               "state": np.zeros_like(w["state"]), "bias": np.zeros_like(w["bias"])}
+        given = []
         later = np.zeros_like(state)
         for (words, old, reset, update, kept, new), error in zip(
                 reversed(steps), reversed(back.reshape(len(steps), -1, h))):
@@ -159,9 +177,10 @@ class GatedModel:
             d_new = error * (1 - update) * (1 - new * new)
             d_update = error * (old - new) * update * (1 - update)
             d_reset = d_new * kept * reset * (1 - reset)
-            np.add.at(out["input"], words, np.concatenate([d_reset, d_update, d_new], axis=1))
+            given.append(np.concatenate([d_reset, d_update, d_new], axis=1))
             d_kept = np.concatenate([d_reset, d_update, d_new * reset], axis=1)
             out["state"] += old.T @ d_kept
             out["bias"] += (d_new * reset).sum(0)
             later = np.where(words[:, None] == END, np.float32(0), error * update + d_kept @ w["state"].T)
+        out["input"] = _summed_rows(w["input"], inputs.ravel(), np.concatenate(given[::-1]))
         return out, state
