@@ -65,15 +65,15 @@ def drop_repeated_passages(documents: DataFrame, lines_per_chunk: int = 3) -> Da
     firsts = written(copies.groupBy("digest", "chunk").agg(F.min("place").alias("first")), "first-chunks")
     surplus = copies.join(firsts.hint("merge"), ["digest", "chunk"]).where("place != first").select("place.*").distinct()
     surplus = written(
-        surplus.groupBy("doc_id", "text_key").agg(F.collect_list("pos").alias("surplus"))
+        surplus.groupBy("doc_id", "text_key").agg(F.collect_list("pos").alias("_surplus"))
         .withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"}), "surplus-chunks")
 
     marked = documents.join(surplus.hint("merge"), documents["doc_id"].eqNullSafe(surplus["_doc_id"]) & (
         text_key == surplus["_text_key"]), "left")
     parts = line_chunks(documents["text"], lines_per_chunk)
-    kept = F.flatten(F.filter(parts, lambda chunk, i: ~F.array_contains(F.col("surplus"), i)))
-    cleaned = F.when(F.col("surplus").isNull(), documents["text"]).otherwise(F.array_join(kept, "\n"))
+    kept = F.flatten(F.filter(parts, lambda chunk, i: ~F.array_contains(F.col("_surplus"), i)))
+    cleaned = F.when(F.col("_surplus").isNull(), documents["text"]).otherwise(F.array_join(kept, "\n"))
     lines = F.size(F.split(documents["text"], "\n"))
     return marked.select(
         *[cleaned.alias(c) if c == "text" else documents[c] for c in documents.columns],
-        F.when(F.col("surplus").isNull(), 0).otherwise(lines - F.size(kept)).alias("removed_lines"))
+        F.when(F.col("_surplus").isNull(), 0).otherwise(lines - F.size(kept)).alias("removed_lines"))
