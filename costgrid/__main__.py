@@ -7,7 +7,7 @@
 
 The source folder holds one ``<table>.parquet`` per source table. Jobs that
 write tables put them under ``--output`` (default: the session's
-``costgrid.output.dir`` or warehouse folder).
+``spark.costgrid.output.dir`` or warehouse folder).
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def main(argv=None) -> int:
         return 0
     if args.job not in registry or not args.source:
         parser.error(f"unknown job {args.job!r} or missing source folder; try 'list'")
-    conf = {"costgrid.output.dir": args.output} if args.output else {}
+    conf = {"spark.costgrid.output.dir": args.output} if args.output else {}
     spark = build_session(f"costgrid-{args.job}", master=args.master, conf=conf)
     if args.every and not args.job.startswith("stream_"):
         parser.error("--every applies to stream_* jobs only")

@@ -3,7 +3,7 @@
 ``source`` is a folder holding one ``<role>.parquet`` per source role, or a
 ``Sources`` bundle naming any mix of paths and catalog tables. Jobs that
 keep results write committed tables under ``output_root(spark)`` (the
-``costgrid.output.dir`` setting, else the warehouse), in a folder named
+``spark.costgrid.output.dir`` setting, else the warehouse), in a folder named
 after the source so runs over different inputs never mix; streaming jobs
 keep their checkpoints under ``spark.checkpoint.dir`` the same way.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +27,9 @@ def _tag(source) -> str:
     if isinstance(source, Sources):
         key = source.identity()
     else:
-        key = os.path.abspath(os.fspath(source))
+        key = os.fspath(source)
+        if not re.match(r"[A-Za-z][\w+.-]*:", key):  # a location with a scheme is complete already
+            key = os.path.abspath(key)
     return hashlib.sha1(key.encode()).hexdigest()[:12]
 
 
@@ -139,11 +142,10 @@ def revised_project_rates(spark, source):
 # --- reports ----------------------------------------------------------------------
 
 def line_report(spark, source):
-    """Build, write and return the line report, ordered by project and its totals."""
+    """Build the line report, write it ordered by project and its totals, and return the table."""
     src = sources_for(spark, source)
     src.validate()
-    written = _commit_and_read(spark, source, "line_report", reports.line_report(src))
-    return reports.sort_line_report(written)
+    return _commit_and_read(spark, source, "line_report", reports.line_report(src))
 
 
 def category_report(spark, source):
@@ -384,7 +386,7 @@ def top_projects_by_paid_per_usf(spark, source):
 
 def category_spend_share(spark, source):
     """Each ledger category's share of its project's paid spend."""
-    return analytics.category_spend_share(feeds.job_cost_rates(sources_for(spark, source)))
+    return analytics.category_spend_share(feeds.job_lines(sources_for(spark, source)))
 
 
 def portfolio_category_rates(spark, source):
@@ -417,8 +419,7 @@ STREAM_COMPACT_EVERY = 100
 
 
 def _stream_of(spark, source, role):
-    directory = os.fspath(source).rstrip("/")
-    return streams.stream_source(spark, role, directory, pattern=f"{role}.parquet")
+    return streams.stream_source(spark, role, sources_for(spark, source).location(role))
 
 
 def stream_job_cost_totals(spark, source, every: str | None = None):

@@ -2,12 +2,14 @@
 
 Operators never change session settings; a job launcher (or a test) calls
 ``build_session`` once. Shared locations come from the session: checkpoints
-from ``spark.checkpoint.dir`` and written tables from ``costgrid.output.dir``,
+from ``spark.checkpoint.dir`` and written tables from ``spark.costgrid.output.dir``,
 falling back to ``spark.sql.warehouse.dir``.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins at
@@ -51,7 +53,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables."""
-    root = spark.conf.get("costgrid.output.dir", None)
+    root = spark.conf.get("spark.costgrid.output.dir", None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir") + "/costgrid"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and re.match(r"file:|/|(?![\w+.-]+:)", warehouse):
+            raise ValueError(f"{warehouse} is a folder of the launching machine, which executors do not share; "
+                             "set spark.costgrid.output.dir")
+        root = warehouse + "/costgrid"
     return root.rstrip("/")

@@ -104,7 +104,7 @@ def conform(df: DataFrame, role: str) -> DataFrame:
     return df.select(*conformed_columns(df.schema, role))
 
 
-def _is_table_name(location: str) -> bool:
+def is_table_name(location: str) -> bool:
     return "/" not in location and ":" not in location and not location.endswith(".parquet")
 
 
@@ -112,7 +112,7 @@ def load_source(spark: SparkSession, role: str, location, fmt: str = "parquet")
     """Read ``role`` from a path, a catalog table name or a DataFrame, in its declared schema."""
     if isinstance(location, DataFrame):
         raw = location
-    elif _is_table_name(location) and spark.catalog.tableExists(location):
+    elif is_table_name(location) and spark.catalog.tableExists(location):
         raw = spark.table(location)
     else:
         raw = spark.read.format(fmt).load(location)
@@ -124,15 +124,18 @@ class Sources:
 
     ``locations`` maps role names to a path, a catalog table name or a
     DataFrame. Reading a role only lists its files and parses footers; no
-    data moves until an action runs.
+    data moves until an action runs. ``name`` tells bundles of DataFrames apart
+    for jobs that keep results.
     """
 
-    def __init__(self, spark: SparkSession, locations: Mapping[str, object], fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, locations: Mapping[str, object], fmt: str = "parquet",
+                 name: str | None = None):
         unknown = set(locations) - set(ROLES)
         if unknown:
             raise ValueError(f"unknown source roles: {sorted(unknown)}")
         self.spark = spark
         self.fmt = fmt
+        self.name = name
         self._locations = dict(locations)
         self._frames: dict[str, DataFrame] = {}
         self._derived: dict[str, DataFrame] = {}
@@ -144,7 +147,11 @@ class Sources:
         return cls(spark, {role: f"{base}/{role}.{fmt}" for role in ROLES}, fmt)
 
     def identity(self) -> str:
-        """A stable text naming where every role comes from (paths and table names)."""
+        """A stable text naming where every role comes from: the bundle's name, else its paths and tables."""
+        if self.name:
+            return self.name
+        if any(isinstance(loc, DataFrame) for loc in self._locations.values()):
+            raise ValueError("a bundle of DataFrames needs a name before a job can store results for it")
         return repr(sorted((role, str(loc)) for role, loc in self._locations.items()))
 
     def location(self, role: str):

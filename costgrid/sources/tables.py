@@ -34,8 +34,10 @@ def new_version() -> str:
 
 def _write_marker(spark: SparkSession, path: str, version: str, seq: int | None,
                   data_path: str, base: bool) -> None:
+    # A writer stopped half way leaves a marker folder without a committed file. Readers see
+    # nothing in it, and appending lets the retry complete it.
     marker = spark.createDataFrame([(version, seq, data_path, base)], _MARKER_SCHEMA)
-    marker.coalesce(1).write.mode("errorifexists").json(path)
+    marker.coalesce(1).write.mode("append").json(path)
 
 
 def _read_markers(spark: SparkSession, root: str) -> DataFrame | None:

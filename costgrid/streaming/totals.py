@@ -22,29 +22,40 @@ from pyspark.sql.streaming import StreamingQuery
 
 from costgrid.operators import newest_first_key
 from costgrid.schemas import schema_of
-from costgrid.sources.loader import conformed_columns
+from costgrid.sources.loader import conformed_columns, is_table_name
 from costgrid.sources.tables import UpsertLog
 
 
-def stream_source(spark: SparkSession, role: str, directory: str, pattern: str = "*",
+def stream_source(spark: SparkSession, role: str, location, pattern: str = "*",
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files of ``role`` arriving in ``directory`` as a stream, in the declared schema.
+    """The rows of ``role`` as a stream in the declared schema: those present and those that arrive.
 
-    The stored schema is taken from the files already present and checked
-    against the declared one before the stream starts; a folder with no
-    files yet is read with the declared schema.
+    ``location`` is a folder that files arrive in, a single file, a catalog
+    table or a streaming DataFrame. The stored schema is taken from the files
+    present and checked before the stream starts. An empty folder is read with
+    the declared schema; one whose files all miss ``pattern`` is an error.
     """
+    if isinstance(location, DataFrame):
+        if not location.isStreaming:
+            raise ValueError(f"{role} is a DataFrame without a stream behind it")
+        return location.select(*conformed_columns(location.schema, role))
+    if is_table_name(location) and spark.catalog.tableExists(location):
+        stream = spark.readStream.table(location)
+        return stream.select(*conformed_columns(stream.schema, role))
     try:
-        stored = spark.read.option("pathGlobFilter", pattern).parquet(directory).schema
+        stored = spark.read.option("pathGlobFilter", pattern).parquet(location).schema
     except AnalysisException as exc:
-        if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
+        if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
+        if not spark.read.format("binaryFile").load(location).select("path").isEmpty():
+            raise FileNotFoundError(f"no file of {location} matches {pattern}") from exc
         stored = schema_of(role)
-    columns = conformed_columns(stored, role)
     reader = spark.readStream.schema(stored).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(directory).select(*columns)
+    # Braces around the name make it a pattern, which streams a single file as well as a folder.
+    parent, _, name = location.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}/{{{name}}}").select(*conformed_columns(stored, role))
 
 
 def job_cost_totals_stream(job_costs: DataFrame, sized: DataFrame) -> DataFrame:

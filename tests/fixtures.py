@@ -85,10 +85,10 @@ def golden_rows() -> dict[str, list[tuple]]:
             "revision_details": details, "fx_rates": fx}
 
 
-def sources_from_rows(spark, rows: dict[str, list[tuple]]) -> Sources:
+def sources_from_rows(spark, rows: dict[str, list[tuple]], name: str | None = None) -> Sources:
     frames = {role: spark.createDataFrame(r, ROLE_SCHEMAS[role]) for role, r in rows.items()}
-    return Sources(spark, frames)
+    return Sources(spark, frames, name=name)
 
 
 def golden_sources(spark) -> Sources:
-    return sources_from_rows(spark, golden_rows())
+    return sources_from_rows(spark, golden_rows(), "golden")

@@ -12,13 +12,13 @@ from tests.fixtures import golden_sources
 
 @pytest.fixture
 def out_dir(spark, scratch_dir):
-    previous = spark.conf.get("costgrid.output.dir", None)
-    spark.conf.set("costgrid.output.dir", os.path.join(scratch_dir, "out"))
+    previous = spark.conf.get("spark.costgrid.output.dir", None)
+    spark.conf.set("spark.costgrid.output.dir", os.path.join(scratch_dir, "out"))
     yield output_root(spark)
     if previous is None:
-        spark.conf.unset("costgrid.output.dir")
+        spark.conf.unset("spark.costgrid.output.dir")
     else:
-        spark.conf.set("costgrid.output.dir", previous)
+        spark.conf.set("spark.costgrid.output.dir", previous)
 
 
 def _committed(spark, root, name):
