@@ -18,7 +18,7 @@ from costgrid.plans.feeds import (
     PROJECT_TOTALS_SQL,
     job_cost_rates,
     job_lines,
-    plan_rates,
+    plan_lines,
 )
 from costgrid.plans.revised import (
     REVISED_LINE_RATES_SQL,
@@ -98,13 +98,11 @@ def budget_vs_actual_by_category(src: Sources) -> DataFrame:
 
 def plan_vs_revised_by_project(src: Sources) -> DataFrame:
     """Latest plan total against latest revised budget total per project."""
-    plan = plan_rates(src).select("project_uuid", _amount("plan_budget_per_usf").alias("_plan"),
-                                  F.lit(None).cast("double").alias("_rev"))
-    rev = revised_project_rates(src).select(
-        "project_uuid", F.lit(None).cast("double").alias("_plan"),
-        _amount("revised_budget_per_usf").alias("_rev"))
-    sums = plan.unionByName(rev).groupBy("project_uuid").agg(
-        F.sum("_plan").alias("plan_total"), F.sum("_rev").alias("revised_total"))
+    plan = plan_lines(src).select("project_uuid", F.col("initial_cost").alias("_plan"))
+    rev = revised_project_rates(src).select("project_uuid", _amount("revised_budget_per_usf").alias("_rev"))
+    # Plan amounts add up as exact decimals, so a total of zero is zero.
+    sums = plan.unionByName(rev, allowMissingColumns=True).groupBy("project_uuid").agg(
+        exact_double(F.sum("_plan")).alias("plan_total"), F.sum("_rev").alias("revised_total"))
     change = F.col("revised_total") - F.col("plan_total")
     return sums.select(
         "project_uuid", "plan_total", "revised_total", change.alias("change"),
@@ -127,13 +125,13 @@ def over_budget_line_items(src: Sources) -> DataFrame:
     """Line items whose paid ledger spend exceeds their latest plan amount."""
     keys = ["project_uuid", "category", "line_item"]
     complete = F.col("project_uuid").isNotNull() & F.col("category").isNotNull() & F.col("line_item").isNotNull()
-    planned = plan_rates(src).where(complete).groupBy(*keys).agg(
-        F.sum(_amount("plan_budget_per_usf")).alias("planned"))
-    paid = job_cost_rates(src).where(complete).groupBy(*keys).agg(
-        F.sum(_amount("paid_per_usf")).alias("paid"))
+    # Exact decimal sums: an item that is paid to the cent is not over budget.
+    planned = plan_lines(src).where(complete).groupBy(*keys).agg(F.sum("initial_cost").alias("planned"))
+    paid = job_lines(src).where(complete).groupBy(*keys).agg(F.sum("paid_amount").alias("paid"))
     both = planned.join(paid, keys, "inner").where(
         F.col("planned").isNotNull() & F.col("paid").isNotNull() & (F.col("paid") > F.col("planned")))
-    return both.select(*keys, "planned", "paid", (F.col("paid") - F.col("planned")).alias("overspend"))
+    return both.select(*keys, exact_double("planned").alias("planned"), exact_double("paid").alias("paid"),
+                       exact_double(F.col("paid") - F.col("planned")).alias("overspend"))
 
 
 def revision_budget_change(src: Sources) -> DataFrame:
@@ -170,15 +168,17 @@ def top_projects_by_paid_per_usf(sums: DataFrame, n: int = 10) -> DataFrame:
     return top.select(F.row_number().over(order).alias("rank"), "project_uuid", "paid_per_usf")
 
 
-def category_spend_share(job_rates: DataFrame) -> DataFrame:
-    """Each ledger category's share of its project's paid spend."""
-    per_cat = job_rates.groupBy("project_uuid", "category").agg(
-        F.sum(_amount("paid_per_usf")).alias("paid"))
+def category_spend_share(lines: DataFrame) -> DataFrame:
+    """Each ledger category's share of its project's paid spend, from ledger lines of sized projects.
+
+    Amounts add up as exact decimals, so a project total of zero is zero.
+    """
+    per_cat = lines.groupBy("project_uuid", "category").agg(F.sum("paid_amount").alias("paid"))
     per_project = per_cat.groupBy(F.col("project_uuid").alias("_p")).agg(
         F.sum("paid").alias("_total"))
     joined = per_cat.join(per_project, F.col("project_uuid") == F.col("_p"), "inner")
-    share = F.when((F.col("_total") != 0), F.col("paid") / F.col("_total"))
-    return joined.select("project_uuid", "category", "paid", share.alias("share"))
+    share = F.when(F.col("_total") != 0, exact_double("paid") / exact_double("_total"))
+    return joined.select("project_uuid", "category", exact_double("paid").alias("paid"), share.alias("share"))
 
 
 def portfolio_category_rates(job_rates: DataFrame) -> DataFrame:
@@ -193,6 +193,11 @@ def portfolio_category_rates(job_rates: DataFrame) -> DataFrame:
 
 # Plain SQL (DuckDB).
 
+def _cents_sql(rate: str) -> str:
+    """The exact amount behind a line's rate."""
+    return f"CAST(ROUND({rate} * project_total_usf, 2) AS DECIMAL(18, 2))"
+
+
 JOB_COST_PROJECT_SUMS_SQL = f"""
 SELECT pt.project_uuid, COUNT(*) AS lines,
        CAST(SUM(j.paid_amount) AS DOUBLE) AS paid,
@@ -225,11 +230,11 @@ GROUP BY project_uuid, category
 PLAN_VS_REVISED_BY_PROJECT_SQL = f"""
 SELECT project_uuid, plan_total, revised_total, revised_total - plan_total AS change,
        CASE WHEN plan_total <> 0 THEN (revised_total - plan_total) / plan_total END AS change_ratio
-FROM (SELECT project_uuid, SUM(pl) AS plan_total, SUM(rv) AS revised_total
-      FROM (SELECT project_uuid, plan_budget_per_usf * project_total_usf AS pl, NULL::DOUBLE AS rv
+FROM (SELECT project_uuid, CAST(SUM(pl) AS DOUBLE) AS plan_total, SUM(rv) AS revised_total
+      FROM (SELECT project_uuid, {_cents_sql('plan_budget_per_usf')} AS pl, NULL::DOUBLE AS rv
             FROM ({PLAN_RATES_SQL})
             UNION ALL
-            SELECT project_uuid, NULL::DOUBLE, revised_budget_per_usf * project_total_usf
+            SELECT project_uuid, NULL, revised_budget_per_usf * project_total_usf
             FROM ({REVISED_PROJECT_RATES_SQL}))
       GROUP BY project_uuid)
 """
@@ -242,10 +247,11 @@ WHERE projected IS NOT NULL AND ledger_budget IS NOT NULL AND projected > ledger
 """
 
 OVER_BUDGET_LINE_ITEMS_SQL = f"""
-SELECT p.project_uuid, p.category, p.line_item, p.planned, j.paid, j.paid - p.planned AS overspend
-FROM (SELECT project_uuid, category, line_item, SUM(plan_budget_per_usf * project_total_usf) AS planned
+SELECT p.project_uuid, p.category, p.line_item, CAST(p.planned AS DOUBLE) AS planned,
+       CAST(j.paid AS DOUBLE) AS paid, CAST(j.paid - p.planned AS DOUBLE) AS overspend
+FROM (SELECT project_uuid, category, line_item, SUM({_cents_sql('plan_budget_per_usf')}) AS planned
       FROM ({PLAN_RATES_SQL}) GROUP BY ALL) p
-JOIN (SELECT project_uuid, category, line_item, SUM(paid_per_usf * project_total_usf) AS paid
+JOIN (SELECT project_uuid, category, line_item, SUM({_cents_sql('paid_per_usf')}) AS paid
       FROM ({JOB_COST_RATES_SQL}) GROUP BY ALL) j
   ON p.project_uuid = j.project_uuid AND p.category = j.category AND p.line_item = j.line_item
 WHERE p.planned IS NOT NULL AND j.paid IS NOT NULL AND j.paid > p.planned
@@ -271,10 +277,10 @@ ORDER BY paid_per_usf DESC, project_uuid ASC LIMIT 10
 """
 
 CATEGORY_SPEND_SHARE_SQL = f"""
-SELECT project_uuid, category, paid,
+SELECT project_uuid, category, CAST(paid AS DOUBLE) AS paid,
        CASE WHEN SUM(paid) OVER (PARTITION BY project_uuid) <> 0
-            THEN paid / SUM(paid) OVER (PARTITION BY project_uuid) END AS share
-FROM (SELECT project_uuid, category, SUM(paid_per_usf * project_total_usf) AS paid
+            THEN CAST(paid AS DOUBLE) / CAST(SUM(paid) OVER (PARTITION BY project_uuid) AS DOUBLE) END AS share
+FROM (SELECT project_uuid, category, SUM({_cents_sql('paid_per_usf')}) AS paid
       FROM ({JOB_COST_RATES_SQL}) GROUP BY project_uuid, category)
 """
 

@@ -92,7 +92,7 @@ CASES = {
     "top_projects_by_paid_per_usf": (
         lambda s: analytics.top_projects_by_paid_per_usf(analytics.job_cost_project_sums(s)),
         analytics.TOP_PROJECTS_BY_PAID_PER_USF_SQL),
-    "category_spend_share": (lambda s: analytics.category_spend_share(feeds.job_cost_rates(s)),
+    "category_spend_share": (lambda s: analytics.category_spend_share(feeds.job_lines(s)),
                              analytics.CATEGORY_SPEND_SHARE_SQL),
     "portfolio_category_rates": (lambda s: analytics.portfolio_category_rates(feeds.job_cost_rates(s)),
                                  analytics.PORTFOLIO_CATEGORY_RATES_SQL),
