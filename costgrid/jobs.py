@@ -16,7 +16,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costgrid.plans import allocation, analytics, feeds, fx_checks, phases, publish, quality, reports, revised
+from costgrid.plans import allocation, analytics, feeds, fx_checks, payments, phases, publish, quality, reports, revised
 from costgrid.session import checkpoint_root, output_root
 from costgrid.sources.loader import Sources, load_source, sources_for
 from costgrid.sources.tables import SnapshotTable, UpsertLog
@@ -453,3 +453,13 @@ def revised_totals_by_iteration(spark, source):
 def category_crosswalk(spark, source):
     """Ledger category spellings, their cleaned labels and the plan lines each would meet."""
     return quality.category_crosswalk(sources_for(spark, source))
+
+
+def spend_by_month(spark, source):
+    """Paid spend per project and month, with running total and share of the revised budget."""
+    return payments.spend_by_month(sources_for(spark, source))
+
+
+def spend_by_phase(spark, source):
+    """Paid spend per project and the design phase under way on each posting day."""
+    return payments.spend_by_phase(sources_for(spark, source))

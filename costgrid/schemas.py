@@ -41,6 +41,13 @@ ROLE_DDL = {
 
 ROLES = tuple(ROLE_DDL)
 
+# Read only by the payment jobs; the reports do without them.
+OPTIONAL_DDL: dict[str, str] = {
+    "ledger_postings": (
+        "posting_id BIGINT, project_id BIGINT, posted_date DATE, category STRING, paid_amount DECIMAL(18,2)"
+    ),
+}
+
 # Spark types of the type names used in ROLE_DDL.
 _TYPES = {
     "BIGINT": T.LongType(),
@@ -62,7 +69,7 @@ def _struct(ddl: str) -> T.StructType:
     return T.StructType(fields)
 
 
-ROLE_SCHEMAS: dict[str, T.StructType] = {role: _struct(ddl) for role, ddl in ROLE_DDL.items()}
+ROLE_SCHEMAS: dict[str, T.StructType] = {role: _struct(ddl) for role, ddl in {**ROLE_DDL, **OPTIONAL_DDL}.items()}
 
 # Ledger amount columns of job_costs and the measure stem each one becomes.
 JOB_AMOUNTS = {

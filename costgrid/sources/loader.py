@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from costgrid.schemas import ROLES, schema_of
+from costgrid.schemas import OPTIONAL_DDL, ROLES, schema_of
 
 
 class SchemaMismatchError(ValueError):
@@ -130,7 +130,7 @@ class Sources:
 
     def __init__(self, spark: SparkSession, locations: Mapping[str, object], fmt: str = "parquet",
                  name: str | None = None):
-        unknown = set(locations) - set(ROLES)
+        unknown = set(locations) - {*ROLES, *OPTIONAL_DDL}
         if unknown:
             raise ValueError(f"unknown source roles: {sorted(unknown)}")
         self.spark = spark
@@ -144,7 +144,7 @@ class Sources:
     def from_directory(cls, spark: SparkSession, directory: str, fmt: str = "parquet") -> Sources:
         """Roles stored as ``<directory>/<role>.<fmt>``."""
         base = directory.rstrip("/")
-        return cls(spark, {role: f"{base}/{role}.{fmt}" for role in ROLES}, fmt)
+        return cls(spark, {role: f"{base}/{role}.{fmt}" for role in (*ROLES, *OPTIONAL_DDL)}, fmt)
 
     def identity(self) -> str:
         """A stable text naming where every role comes from: the bundle's name, else its paths and tables."""

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-from costgrid.schemas import ROLES
+from costgrid.schemas import OPTIONAL_DDL, ROLES
 
 
 def data_dir(sf: str) -> str:
@@ -19,7 +19,7 @@ def data_dir(sf: str) -> str:
 
 def duck_rows(sql: str, directory: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for role in ROLES:
+    for role in (*ROLES, *OPTIONAL_DDL):
         path = os.path.join(directory, f"{role}.parquet")
         if os.path.isdir(path):
             path = os.path.join(path, "*.parquet")

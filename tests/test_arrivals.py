@@ -5,11 +5,11 @@ import os
 import pytest
 
 from costgrid import jobs
-from costgrid.plans import analytics, feeds
+from costgrid.plans import analytics, feeds, payments
 from costgrid.sources.loader import Sources
 from costgrid.sources.tables import UpsertLog
 
-from .fixtures import D, d, golden_rows, golden_sources, sources_from_rows
+from .fixtures import D, d, golden_rows, golden_sources, sources_from_rows, ts
 
 
 @pytest.fixture
@@ -76,3 +76,18 @@ def test_equal_and_zero_totals_are_exact(spark):
     assert ratio.plan_total == 0 and ratio.change_ratio is None
     shares = analytics.category_spend_share(feeds.job_lines(src)).collect()
     assert len(shares) == 2 and all(r.share is None for r in shares)
+
+
+def test_payments_fall_into_months_and_phases(spark):
+    tables = golden_rows()
+    tables["iterations"] = [("i1", "b1", "Concept", 1, ts("02-10", "18:00")), ("i2", "b2", "Build", 1, ts("03-01")),
+                            ("i3", "b1", "Build more", 2, ts("03-01"))]
+    tables["ledger_postings"] = [
+        (1, 1001, d("02-09"), "X", D(5)), (2, 1001, d("02-10"), "X", D("0.10")), (3, 1001, d("02-28"), None, D("0.20")),
+        (4, 1001, d("03-01"), "X", D(-1)), (5, 1001, None, "X", D(7)), (6, 1001, d("05-01"), "X", None), (7, 9999, None, "X", D(1))]
+    src = sources_from_rows(spark, tables)
+    months = {r.month: (r.postings, r.paid, r.paid_to_date) for r in payments.spend_by_month(src).collect()}
+    assert months == {d("02-01"): (3, 5.3, 5.3), d("03-01"): (1, -1.0, 4.3), d("05-01"): (1, None, 4.3), None: (1, 7.0, None)}
+    phases = {r.phase: (r.postings, r.paid, r.first_posted, r.last_posted) for r in payments.spend_by_phase(src).collect()}
+    assert phases == {None: (2, 12.0, d("02-09"), d("02-09")), "Concept": (2, 0.3, d("02-10"), d("02-28")),
+                      "Build more": (2, -1.0, d("03-01"), d("05-01"))}

@@ -5,7 +5,7 @@ The odd tables carry NULL keys, repeated rows and repeated keys.
 
 import pytest
 
-from costgrid.plans import allocation, analytics, feeds, fx_checks, phases, quality, reports, revised
+from costgrid.plans import allocation, analytics, feeds, fx_checks, payments, phases, quality, reports, revised
 from costgrid.sources.loader import LOAD_SQL, Sources
 from costgrid.streaming import totals as stream_sql
 from tests.compare import assert_same_rows, data_dir
@@ -101,6 +101,8 @@ CASES = {
     "fx_duplicate_rates": (lambda s: fx_checks.fx_duplicate_rates(s.fx_rates), fx_checks.FX_DUPLICATE_RATES_SQL),
     "fx_monthly_summary": (lambda s: fx_checks.fx_monthly_summary(s.fx_rates), fx_checks.FX_MONTHLY_SUMMARY_SQL),
     "revised_amounts_asof_fx": (fx_checks.revised_amounts_asof_fx, fx_checks.REVISED_AMOUNTS_ASOF_FX_SQL),
+    "spend_by_month": (payments.spend_by_month, payments.SPEND_BY_MONTH_SQL),
+    "spend_by_phase": (payments.spend_by_phase, payments.SPEND_BY_PHASE_SQL),
     "category_crosswalk": (quality.category_crosswalk, quality.CATEGORY_CROSSWALK_SQL),
     "plan_rates_usd": (fx_checks.plan_rates_usd, fx_checks.PLAN_RATES_USD_SQL),
     "revised_totals_by_iteration": (phases.revised_totals_by_iteration,
