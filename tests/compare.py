@@ -21,6 +21,8 @@ def duck_rows(sql: str, directory: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for role in (*ROLES, *OPTIONAL_DDL):
         path = os.path.join(directory, f"{role}.parquet")
+        if role in OPTIONAL_DDL and not os.path.exists(path):
+            continue
         if os.path.isdir(path):
             path = os.path.join(path, "*.parquet")
         con.execute(f"CREATE VIEW {role} AS SELECT * FROM read_parquet('{path}')")
