@@ -4,6 +4,10 @@ A text is cut into chunks of lines where a hash rolled over two neighbouring
 lines meets a condition. Boundaries therefore depend on the lines around them
 alone, and a shared passage is cut alike wherever it stands. Of chunks that
 repeat anywhere in the corpus, the one in the smallest document id stays.
+
+One cut misses short passages: their first and last chunks reach into the lines
+around them. Every text is therefore cut several times with different hashes,
+and a line goes if any of its chunks repeats an earlier one.
 """
 
 from __future__ import annotations
@@ -13,67 +17,80 @@ from pyspark.sql import functions as F
 
 from costgrid.llm.storage import written
 
+_ROW = ["doc_id", "text_key"]
+
 
-def line_chunks(text: Column, lines_per_chunk: int = 3) -> Column:
-    """The lines of a text as an array of chunks, each an array of lines.
+def chunk_places(hashes: Column, lines_per_chunk: int = 3, cuts: int = 6) -> Column:
+    """Where the chunks of a text lie, given the hashes of its lines.
 
-    A chunk ends where the hash of a line and the one before it is a multiple
-    of ``lines_per_chunk``, its usual length.
+    An array of ``start`` (from 0) and ``end`` (exclusive), each place once. In
+    each of the ``cuts`` a chunk ends where the hash of the cut's number, a line
+    and the one before it is a multiple of ``lines_per_chunk``, its usual length.
     """
-    lines = F.split(text, "\n")
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    state = F.struct(lines.alias("lines"), hashes.alias("hashes"))
+    last = F.size(hashes)
 
-    def ends(s: Column) -> Column:
-        last = F.size(s["lines"])
+    def ends(cut: int) -> Column:
         return F.filter(F.sequence(F.lit(1), last), lambda i: (i == last) | (
-            (i > 1) & (F.pmod(F.xxhash64(F.get(s["hashes"], i - 2), F.get(s["hashes"], i - 1)),
+            (i > 1) & (F.pmod(F.xxhash64(F.lit(cut), F.get(hashes, i - 2), F.get(hashes, i - 1)),
                               F.lit(lines_per_chunk)) == 0)))
 
-    def cut(s: Column) -> Column:
-        return F.transform(s["ends"], lambda end, i: F.slice(
-            s["lines"], F.coalesce(F.get(s["ends"], i - 1), F.lit(0)) + 1,
-            end - F.coalesce(F.get(s["ends"], i - 1), F.lit(0))))
+    def places(of_cut: Column) -> Column:
+        return F.transform(of_cut, lambda end, i: F.struct(
+            F.coalesce(F.get(of_cut, i - 1), F.lit(0)).alias("start"), end.alias("end")))
 
-    # A one-element array names a value that several expressions use.
-    cut_at = F.transform(F.array(state), lambda s: F.struct(s["lines"].alias("lines"), ends(s).alias("ends")))
-    return F.get(F.transform(cut_at, cut), F.lit(0))
+    return F.array_distinct(F.flatten(F.transform(F.array(*[ends(cut) for cut in range(cuts)]), places)))
 
 
-def drop_repeated_passages(documents: DataFrame, lines_per_chunk: int = 3) -> DataFrame:
+def drop_repeated_passages(documents: DataFrame, lines_per_chunk: int = 3, cuts: int = 6) -> DataFrame:
     """``documents`` without chunks of two or more lines that an earlier document or place has.
 
     Reads ``doc_id`` and ``text``; all other columns stay as they are. ``text``
     loses the repeated chunks and ``removed_lines`` says how many lines that
-    were (a column of that name is replaced). Chunks are compared byte by byte.
-    Single lines stay, a null text stays null, and repeated rows count as one
-    document, so they lose nothing to each other.
+    were (a column of that name is replaced). Chunks are compared byte by byte,
+    and every removed line still stands in an earlier place. More ``cuts`` find
+    more of the short passages. Single lines stay, a null text stays null, and
+    repeated rows count as one document, so they lose nothing to each other.
     """
     documents = documents.drop("removed_lines")
-    text_key = F.xxhash64("text")
-    chunks = (documents.where("text is not null")
-              .select("doc_id", text_key.alias("text_key"), F.posexplode(line_chunks(F.col("text"), lines_per_chunk)))
-              .where("size(col) > 1")
-              .select(F.struct("doc_id", "text_key", "pos").alias("place"), F.array_join("col", "\n").alias("chunk"))
-              .withColumn("digest", F.xxhash64("chunk")))
+    text_key, lines = F.xxhash64("text"), F.split("text", "\n")
+    chunks = written(
+        documents.where("text is not null")
+        .select("doc_id", text_key.alias("text_key"), F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"))
+        .select(*_ROW, "hashes", F.explode(chunk_places(F.col("hashes"), lines_per_chunk, cuts)).alias("place"))
+        .where("place.end - place.start > 1")
+        .select(*_ROW, "place.start", "place.end", F.xxhash64(
+            F.slice("hashes", F.col("place.start") + 1, F.col("place.end") - F.col("place.start"))).alias("digest")),
+        "chunks")
+    place = F.struct(*_ROW, "start", "end")
     # The lists below grow with the corpus. Merge joins keep one plan at every size, and adaptive
     # execution still splits their hot keys.
     repeated = written(
-        chunks.groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+        chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where("first != last").select("digest"), "repeated-digests")
-    copies = written(chunks.join(repeated.hint("merge"), "digest", "left_semi"), "repeated-chunks")
-    firsts = written(copies.groupBy("digest", "chunk").agg(F.min("place").alias("first")), "first-chunks")
-    surplus = copies.join(firsts.hint("merge"), ["digest", "chunk"]).where("place != first").select("place.*").distinct()
+    suspects = (chunks.join(repeated.hint("merge"), "digest", "left_semi")
+                .groupBy(*_ROW).agg(F.collect_set(F.struct("start", "end", "digest")).alias("places"))
+                .withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"}))
+    texts = documents.select("doc_id", text_key.alias("text_key"), "text")
+    copies = written(
+        texts.join(suspects.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (
+            F.col("text_key") == F.col("_text_key")))
+        .select(*_ROW, lines.alias("lines"), F.explode("places").alias("place"))
+        .select(*_ROW, "place.*", F.array_join(F.slice(
+            "lines", F.col("place.start") + 1, F.col("place.end") - F.col("place.start")), "\n").alias("chunk")),
+        "repeated-chunks")
+    firsts = written(copies.groupBy("digest", "chunk").agg(F.min(place).alias("first")), "first-chunks")
     surplus = written(
-        surplus.groupBy("doc_id", "text_key").agg(F.collect_list("pos").alias("_surplus"))
-        .withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"}), "surplus-chunks")
+        copies.join(firsts.hint("merge"), ["digest", "chunk"]).where(place != F.col("first"))
+        .select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"),
+                F.explode(F.sequence("start", F.col("end") - 1)).alias("line"))
+        .groupBy("_doc_id", "_text_key").agg(F.collect_set("line").alias("_surplus")), "surplus-lines")
 
     marked = documents.join(surplus.hint("merge"), documents["doc_id"].eqNullSafe(surplus["_doc_id"]) & (
         text_key == surplus["_text_key"]), "left")
-    parts = line_chunks(documents["text"], lines_per_chunk)
-    kept = F.flatten(F.filter(parts, lambda chunk, i: ~F.array_contains(F.col("_surplus"), i)))
-    cleaned = F.when(F.col("_surplus").isNull(), documents["text"]).otherwise(F.array_join(kept, "\n"))
-    lines = F.size(F.split(documents["text"], "\n"))
+    lines = F.split(documents["text"], "\n")
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), surplus["_surplus"]),
+                       lambda i: F.get(lines, i))
+    cleaned = F.when(surplus["_surplus"].isNull(), documents["text"]).otherwise(F.array_join(kept, "\n"))
     return marked.select(
         *[cleaned.alias(c) if c == "text" else documents[c] for c in documents.columns],
-        F.when(F.col("_surplus").isNull(), 0).otherwise(lines - F.size(kept)).alias("removed_lines"))
+        F.coalesce(F.when(surplus["_surplus"].isNotNull(), F.size(surplus["_surplus"])), F.lit(0)).alias("removed_lines"))

@@ -175,35 +175,42 @@ def test_license_phrases_and_changed_notices(documents):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
-def plain_chunks(text):
+def plain_chunks(text, cuts=6):
+    """(start, end) of every chunk of two or more lines in any cut."""
     def signed(value):
         return value - 2**64 if value >= 2**63 else value
 
-    hashes = [xxhash.xxh64_digest(line.encode(), 42)[::-1] for line in text.split("\n")]
-    chunks = [[]]
-    for i, line in enumerate(text.split("\n")):
-        chunks[-1].append(line)
-        if i and signed(xxhash.xxh64_intdigest(hashes[i], xxhash.xxh64_intdigest(hashes[i - 1], 42))) % 3 == 0:
-            chunks.append([])
-    return [c for c in chunks if c]
+    lines = text.split("\n")
+    hashes = [xxhash.xxh64_digest(line.encode(), 42)[::-1] for line in lines]
+    found = set()
+    for cut in range(cuts):
+        seed, start = xxhash.xxh64_intdigest(cut.to_bytes(4, "little"), 42), 0
+        for end in range(1, len(lines) + 1):
+            if end == len(lines) or end > 1 and signed(
+                    xxhash.xxh64_intdigest(hashes[end - 1], xxhash.xxh64_intdigest(hashes[end - 2], seed))) % 3 == 0:
+                found.add((start, end))
+                start = end
+    return sorted((s, e) for s, e in found if e - s > 1)
 
 
 def test_repeated_passages_stay_once(odd, documents):
-    passage = "\n".join(f"shared line number {i}" for i in range(30))
-    texts = [f"own start {i}\n{passage}\nown end {i}" for i in range(5)] + [f"{passage}\n{passage}", "a\n\n", "a\n\n"]
+    passages = [[f"shared line {i} of {n}" for i in range(n)] for n in (3, 4, 5, 6, 30)]
+    texts = ["\n".join([f"own start {i}", *passage, f"own end {i}"]) for i in range(5) for passage in passages]
+    texts += ["\n".join(passages[-1] * 2), "a\n\n", "a\n\n"]
     rows = line_dedup.drop_repeated_passages(odd.union(documents([(50 + i, t, "en", "a") for i, t in enumerate(texts)])))
     found = {r.doc_id: r for r in rows.collect() if r.doc_id is not None and r.doc_id >= 50}
     seen, removed = set(), 0
     for i, text in enumerate(texts):
-        kept = []
-        for chunk in plain_chunks(text):
-            if len(chunk) == 1 or tuple(chunk) not in seen:
-                kept += chunk
-            seen.add(tuple(chunk))
-        assert found[50 + i].text == "\n".join(kept)
-        assert found[50 + i].removed_lines == len(text.split("\n")) - len(kept)
-        removed += found[50 + i].removed_lines
-    assert removed > 60
+        lines, gone = text.split("\n"), set()
+        for start, end in plain_chunks(text):
+            if (chunk := tuple(lines[start:end])) in seen:
+                gone.update(range(start, end))
+            seen.add(chunk)
+        assert found[50 + i].text == "\n".join(line for at, line in enumerate(lines) if at not in gone)
+        assert found[50 + i].removed_lines == len(gone)
+        removed += len(gone)
+    assert removed > 0.8 * 4 * sum(map(len, passages))
+    assert {line for p in passages for line in p} <= {line for r in found.values() for line in r.text.split("\n")}
     others = rows.where("doc_id is null or doc_id < 50").select(*odd.columns)
     assert Counter(map(tuple, others.collect())) == Counter(map(tuple, odd.collect()))
     assert line_dedup.drop_repeated_passages(documents([])).count() == 0
