@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from costgrid.operators import asof_lookup, latest_per_key, rank_newest_first
+from costgrid.operators.ranking import in_global_order
 
 
 def _rows(seed=7, n=400):
@@ -35,6 +36,25 @@ def test_rank_newest_first_equals_window(spark):
     assert ranked.count() == df.count()
 
 
+def test_ranks_of_a_group_of_any_size_span_several_tasks(spark):
+    # A third of all rows share group, day and tie-break, another third is undated.
+    rows = [(1, date(2020, 5, 1), 7)] * 1000 + [(1, None, i % 50) for i in range(1000)] + [
+        (i % 40, date(2020, 1, 1) + timedelta(days=i % 9), i) for i in range(1000)]
+    df = spark.createDataFrame(rows, "g INT, d DATE, t INT")
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")  # so few rows would share one partition otherwise
+    try:
+        spread = in_global_order(df, F.col("g"), F.col("d").desc_nulls_first(), F.col("t").desc()).groupBy("_range").agg(
+            F.count_if(F.col("d") == date(2020, 5, 1)).alias("tied"), F.count_if(F.col("d").isNull()).alias("undated")).collect()
+        ranked = rank_newest_first(df, "g", "d", "t").collect()
+    finally:
+        spark.conf.set(name, before)
+    assert sum(r.tied > 0 for r in spread) > 1 and sum(r.undated > 0 for r in spread) > 1
+    w = Window.partitionBy("g").orderBy(F.col("d").desc_nulls_first(), F.col("t").desc_nulls_last())
+    assert sorted(map(str, ranked)) == sorted(map(str, df.withColumn("rn", F.row_number().over(w)).collect()))
+
+
 def test_latest_per_key_equals_rank_one(spark):
     df = spark.createDataFrame(_rows(11), "g INT, d DATE, t INT, v INT")
     got = {(r.g, r.t) for r in latest_per_key(df, ["g"], "d", "t", ["t"]).collect()}
