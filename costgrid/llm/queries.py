@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from costgrid.llm import (
     exact_dedup, language, language_model, licenses, line_dedup, mixing, packing, simhash, token_files, topk)
-from costgrid.llm.storage import new_folder
 from costgrid.llm.tokens import default_tokenizer
+from costgrid.sources.interim import new_folder
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
