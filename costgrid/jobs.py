@@ -198,8 +198,7 @@ def floor_spend_totals(spark, source):
 
 def reconcile_totals(spark, source):
     """Write and return source totals against report totals per project and amount."""
-    src = sources_for(spark, source)
-    rec = allocation.reconcile_totals(src, reports.line_report_rows(src), reports.project_report(src))
+    rec = allocation.reconcile_totals(sources_for(spark, source))
     return _commit_and_read(spark, source, "reconciliation", rec)
 
 

@@ -13,8 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costgrid.plans.feeds import UNKNOWN_FLOOR_DESKS, UNKNOWN_FLOOR_USF, job_lines, plan_lines
-from costgrid.plans.reports import LINE_REPORT_ROWS_SQL, PROJECT_REPORT_SQL
-from costgrid.schemas import JOB_AMOUNTS, STEMS
+from costgrid.plans.reports import (
+    LINE_KEYS,
+    LINE_REPORT_ROWS_SQL,
+    PROJECT_REPORT_SQL,
+    align_feeds,
+    rollup_projects,
+)
+from costgrid.plans.revised import revised_line_rates, revised_project_rates
+from costgrid.schemas import JOB_AMOUNTS, JOB_MEASURES, PLAN_MEASURES, STEMS
+from costgrid.sources.interim import written
+from costgrid.sources.loader import Sources
 
 ALLOCATION_KEY = ["project_uuid", "category", "line_item", "plan_sign_date", "plan_currency",
                   "revised_date", "revised_currency"]
@@ -61,12 +70,27 @@ def floor_spend_totals(lines: DataFrame, floors: DataFrame) -> DataFrame:
                          *[(F.col(f"_{s}") * F.col("_w")).alias(s) for s in FLOOR_TOTAL_STEMS])
 
 
-def reconcile_totals(src, lines: DataFrame, projects_report: DataFrame,
-                     tolerance: float = 0.01, relative: float = 1e-6) -> DataFrame:
-    """Source totals per project and amount against the totals the reports imply."""
-    plan_src = plan_lines(src).groupBy("project_uuid").agg(F.sum("initial_cost").alias("s_plan"))
-    job_src = job_lines(src).groupBy("project_uuid").agg(
-        *[F.sum(col).alias(f"s_{stem}") for stem, col in JOB_AMOUNTS.items()])
+def _per_line_key(lines: DataFrame, descriptors: list[str], measures: list[str], amounts: dict[str, str],
+                  name: str) -> DataFrame:
+    """Feed lines combined per line key and ``descriptors``: largest rates, and sums ``s_*`` of the raw amounts."""
+    return written(lines.groupBy(*LINE_KEYS, *descriptors).agg(
+        *[F.max(c).alias(c) for c in ("project_total_usf", "project_total_desks", *measures)],
+        *[F.sum(column).alias(f"s_{amount}") for amount, column in amounts.items()]), name)
+
+
+def reconcile_totals(src: Sources, tolerance: float = 0.01, relative: float = 1e-6) -> DataFrame:
+    """Source totals per project and amount against the totals the reports imply.
+
+    The plan and the ledger are read once and combined per line key. Both reports and the source
+    totals are built from that, since the reports only take maxima and the totals only sums.
+    """
+    plan = _per_line_key(plan_lines(src), ["plan_sign_date", "plan_currency"], PLAN_MEASURES,
+                         {"plan": "initial_cost"}, "plan-lines")
+    job = _per_line_key(job_lines(src), [], JOB_MEASURES, JOB_AMOUNTS, "ledger-lines")
+    lines = align_feeds(plan, job, revised_line_rates(src))
+    projects_report = rollup_projects(plan, job, revised_project_rates(src))
+    plan_src = plan.groupBy("project_uuid").agg(F.sum("s_plan").alias("s_plan"))
+    job_src = job.groupBy("project_uuid").agg(*[F.sum(f"s_{a}").alias(f"s_{a}") for a in JOB_AMOUNTS])
     line_tot = lines.groupBy("project_uuid").agg(
         *[F.sum(F.col(f"{_REPORT_STEM[a]}_per_usf") * F.col("project_total_usf")).alias(f"l_{a}")
           for a in RECONCILED_AMOUNTS])

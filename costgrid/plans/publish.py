@@ -65,8 +65,12 @@ def read_published(spark: SparkSession, root: str, report: str) -> DataFrame:
     return spark.read.parquet(latest.path)
 
 
-def merge_project_report(src: Sources, root: str) -> DataFrame:
-    """Merge the current project report into the stored one; return the stored contents."""
+def merge_project_report(src: Sources, root: str, compact_every: int = 50) -> DataFrame:
+    """Merge the current project report into the stored one; return the stored contents.
+
+    Every ``compact_every`` batches the contents are written as one, so a read never opens more
+    batches than that.
+    """
     new = reports.project_report(src)
     log = UpsertLog(src.spark, root, ["project_uuid"], new.schema)
     stored = log.read()
@@ -85,7 +89,8 @@ def merge_project_report(src: Sources, root: str) -> DataFrame:
         removed.alias("_removed"),
     )
     seq = (log.last_seq() or 0) + 1
-    log.write_batch(changes, seq, deleted="_removed", skip_empty=True)
+    if log.write_batch(changes, seq, deleted="_removed", skip_empty=True) and seq % compact_every == 0:
+        log.compact()
     return log.read().select(*new.columns)
 
 

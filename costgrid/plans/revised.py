@@ -64,17 +64,10 @@ def latest_revision_per_budget(budgets: DataFrame, revisions: DataFrame) -> Data
 
 
 def _amounts(lines: DataFrame, keys: list[str]) -> DataFrame:
-    """Final and initial sums and the largest currency text per ``keys``; sums above 0 only.
-
-    Lines are first summed per key and currency by a hash aggregation, which
-    combines rows before the shuffle; the largest currency text needs a
-    sort-based aggregation, which then only sees one row per key and currency.
-    """
-    per_currency = lines.groupBy(*keys, "currency").agg(
-        F.sum("final_cost").alias("_f"), F.sum("initial_cost").alias("_i"))
-    return per_currency.groupBy(*keys).agg(
-        F.sum("_f").alias("_budget"),
-        F.sum("_i").alias("_initial"),
+    """Final and initial sums and the largest currency text per ``keys``; sums above 0 only."""
+    return lines.groupBy(*keys).agg(
+        F.sum("final_cost").alias("_budget"),
+        F.sum("initial_cost").alias("_initial"),
         F.max("currency").alias("currency"),
     ).where(F.col("_budget") > 0)
 
@@ -97,8 +90,14 @@ def revision_line_amounts(details: DataFrame) -> DataFrame:
 
 
 def revision_totals(details: DataFrame) -> DataFrame:
-    """All live lines of each revision summed into one amount (negative lines net off)."""
-    sums = _amounts(live_revision_details(details), ["revision_uuid"])
+    """All live lines of each revision summed into one amount (negative lines net off).
+
+    The largest currency text needs a sort-based aggregation. Lines are first summed per
+    currency by hash, so the sort only sees one row per revision and currency.
+    """
+    per_currency = live_revision_details(details).groupBy("revision_uuid", "currency").agg(
+        F.sum("final_cost").alias("final_cost"), F.sum("initial_cost").alias("initial_cost"))
+    sums = _amounts(per_currency, ["revision_uuid"])
     return sums.select(
         "revision_uuid",
         exact_double("_budget").alias("budget"),

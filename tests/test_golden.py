@@ -118,7 +118,7 @@ def test_allocation_by_area(src):
 
 
 def test_reconciliation(src):
-    rec = allocation.reconcile_totals(src, reports.line_report_rows(src), reports.project_report(src))
+    rec = allocation.reconcile_totals(src)
     got = {(r.project_uuid, r.amount): r for r in rec.collect()}
     expected = {("A", "plan"): (3000, 5000, 2000), ("A", "paid"): (1300, 1500, 500),
                 ("B", "paid"): (250, 250, 250), ("C", "plan"): (2, 2, 2)}

@@ -44,7 +44,7 @@ CASES = {
         lambda s: allocation.floor_spend_totals(reports.line_report_rows(s), s.floors),
         allocation.FLOOR_SPEND_TOTALS_SQL),
     "reconcile_totals": (
-        lambda s: allocation.reconcile_totals(s, reports.line_report_rows(s), reports.project_report(s)),
+        allocation.reconcile_totals,
         allocation.RECONCILE_TOTALS_SQL),
     "normalize_category_labels": (
         lambda s: quality.normalize_category_labels(s.plan_budgets, s.revision_details),

@@ -92,6 +92,17 @@ def test_merge_project_report(spark, scratch_dir):
     assert latest_batch.count() == 2
 
 
+def test_merges_are_compacted(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "compacted")
+    rows = golden_rows()
+    publish.merge_project_report(sources_from_rows(spark, rows), root, compact_every=2)
+    rows["budgets"] = [r for r in rows["budgets"] if r[1] != "B"]
+    changed = sources_from_rows(spark, rows)
+    stored = publish.merge_project_report(changed, root, compact_every=2)
+    assert sorted(stored.collect()) == sorted(reports.project_report(changed).collect())
+    assert all("/base=" in file for file in stored.inputFiles())
+
+
 def test_stopped_publication_leaves_previous_reports_visible(spark, scratch_dir):
     src = golden_sources(spark)
     root = os.path.join(scratch_dir, "published")
