@@ -22,7 +22,7 @@ MIN_LANGUAGE_MARGIN = 0.002
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language compression tells apart."""
     found = language.identify_language(F.col("text"), language.learn_dictionaries(docs), MIN_LANGUAGE_MARGIN)
-    return docs.withColumn("_found", found).where("_found.accepted").select(*[docs[c] for c in docs.columns])
+    return docs.where(found["accepted"])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents so that sources reach their shares; a copy is a row like any other."""
-    return mixing.mix_sources(docs).select(*docs.columns)
+    return mixing.mix_sources(docs.select("doc_id", "source", "text", F.struct("*").alias("row"))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -69,13 +69,13 @@ def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None
     number. A column already called ``copy_number`` is replaced.
     """
     rates = written(source_rates(documents, weights, flatten, volume)
-                    .select(F.col("source").alias("_source"), poisson_cdf(F.col("rate")).alias("_cdf")), "source-rates")
-    documents = documents.drop("copy_number")
-    drawn = documents.join(rates, documents["source"].eqNullSafe(rates["_source"])).withColumn(
-        "_draw", uniform(seed, documents["doc_id"]))
-    copies = F.size(F.filter("_cdf", lambda p: p <= F.col("_draw")))
-    order = F.xxhash64(F.lit(seed + 1), documents["doc_id"], F.col("copy_number"))
-    return (drawn.withColumn("_copies", copies).where("_copies > 0")
-            .select(*[documents[c] for c in documents.columns],
-                    F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy_number"))
-            .withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order"))
+                    .select("source", poisson_cdf(F.col("rate")).alias("cdf")), "source-rates")
+    # Whole rows travel as one column, so their names cannot clash with those used here.
+    rows = documents.drop("copy_number").select(F.struct("*").alias("row"))
+    drawn = rows.join(rates, F.col("row.source").eqNullSafe(F.col("source"))).withColumn(
+        "draw", uniform(seed, F.col("row.doc_id")))
+    copies = F.size(F.filter("cdf", lambda p: p <= F.col("draw")))
+    order = F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy_number")
+    return (drawn.withColumn("copies", copies).where("copies > 0")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy_number"))
+            .withColumn("order", order).repartition("order").sortWithinPartitions("order").select("row.*", "copy_number"))

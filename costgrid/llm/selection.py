@@ -13,11 +13,10 @@ def take_rows(documents: DataFrame, chosen: DataFrame, text_key: Column) -> Data
     text, so rows that share an id but not a text stay apart. Of rows that
     repeat both, one is returned.
     """
-    chosen = chosen.select(F.col("doc_id").alias("_chosen_id"), F.col("text_key").alias("_chosen_key"))
-    marked = documents.withColumn("_text_key", text_key)
-    found = marked.join(
-        chosen, marked["doc_id"].eqNullSafe(chosen["_chosen_id"]) & (marked["_text_key"] == chosen["_chosen_key"]),
-        "left_semi")
-    repeats = Window.partitionBy("doc_id", "_text_key").orderBy("_text_key")
-    return (found.withColumn("_repeat", F.row_number().over(repeats)).where("_repeat = 1")
-            .select(*[documents[c] for c in documents.columns]))
+    chosen = chosen.select(F.col("doc_id").alias("chosen_id"), F.col("text_key").alias("chosen_key"))
+    # Whole rows travel as one column, so their names cannot clash with those used here.
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", text_key.alias("text_key"))
+    found = rows.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (F.col("text_key") == F.col("chosen_key")),
+                      "left_semi")
+    repeats = Window.partitionBy("doc_id", "text_key").orderBy("text_key")
+    return found.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1").select("row.*")
