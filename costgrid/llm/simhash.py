@@ -85,10 +85,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance:
     """Group documents that chains of near-equal fingerprints connect.
 
     Reads ``doc_id`` and ``text``. Returns one row per input row: ``doc_id``,
-    ``text_key`` (XXH64 of the text), ``fingerprint`` (signed 64-bit) and
-    ``component_id``, the smallest ``doc_id`` of the group. Documents without
-    words share fingerprint 0 and are linked like any other; null ids never
-    name a group unless all its ids are null.
+    ``text_key`` (XXH64 of the text), ``fingerprint`` (signed 64-bit),
+    ``component_id``, the smallest ``doc_id`` of the group, and ``root``, one of
+    the group's fingerprints. Documents without words share fingerprint 0 and
+    are linked like any other; null ids never name a group unless all its ids
+    are null. Where ids are null or shared, only ``root`` tells groups apart.
     """
     marked = written(documents.select(
         F.col("doc_id").cast("long"), text_key(F.col("text")).alias("text_key"),
@@ -98,8 +99,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance:
     linked = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = linked.join(smallest, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id")
+    named = linked.join(smallest, "root").select("fingerprint", "component_id", "root")
+    return marked.join(named, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id", "root")
 
 
 def text_key(text: Column) -> Column:
@@ -110,5 +111,5 @@ def text_key(text: Column) -> Column:
 def keep_one_per_group(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """The documents without near duplicates: of each group the one with the smallest id stays."""
     groups = near_duplicates(documents, shingle_words, max_distance)
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("row"))
+    first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("row"))
     return take_rows(documents, first.select("row.doc_id", "row.text_key"), text_key(F.col("text")))

@@ -115,6 +115,12 @@ def test_near_duplicates_follow_chains_of_close_fingerprints(spark, odd):
     assert kept.columns == odd.columns and kept.count() == len({r.component_id for r in rows})
 
 
+def test_unlike_texts_stay_whatever_their_ids(documents):
+    texts = ["the cat sat on the mat", "der hund lief durch den garten", "one two three four five", "red green blue"]
+    rows = documents([(i, t, None, None) for i, t in zip((None, None, 1, 1), texts)])
+    assert sorted(r.text for r in simhash.keep_one_per_group(rows.union(rows)).collect()) == sorted(texts)
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_fingerprint_links_equal_all_pairs(spark, seed):
     random = np.random.default_rng(seed)
