@@ -32,15 +32,12 @@ def _log_chance(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return picked - np.log(np.exp(x, out=x) @ np.ones(x.shape[1], x.dtype))
 
 
-def _summed_rows(like: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Zeros like ``like``, to whose numbered ``rows`` the ``values`` are added."""
-    out = np.zeros_like(like)
+def _summed_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``rows`` and the sum of the ``values`` of each."""
     order = np.argsort(rows, kind="stable")
     rows = rows[order]
     starts = np.flatnonzero(np.diff(rows, prepend=-1))
-    if len(starts):
-        out[rows[starts]] = np.add.reduceat(values[order], starts)
-    return out
+    return rows[starts], np.add.reduceat(values[order], starts)
 
 
 class GatedModel:
@@ -140,13 +137,17 @@ class GatedModel:
             inputs = np.append(before, targets[:, :-1], axis=1)
             before = targets[:, -1:]
             gradients, state = self._gradients(inputs.T, targets.T, state)
+            seen, gradient = gradients.pop("input")
+            squares["input"][seen] += gradient * gradient
+            self.weights["input"][seen] -= rate * gradient / np.sqrt(squares["input"][seen])
             for name, gradient in gradients.items():
                 squares[name] += gradient * gradient
                 self.weights[name] -= rate * gradient / np.sqrt(squares[name])
         return self
 
     def _gradients(self, inputs: np.ndarray, targets: np.ndarray,
-                   state: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+                   state: np.ndarray) -> tuple[dict, np.ndarray]:
+        """Gradients by name, for ``input`` only the rows that were read and theirs, and the last state."""
         w, h = self.weights, self.hidden
         steps, reached = [], []
         for words in inputs:
@@ -155,32 +156,47 @@ class GatedModel:
             steps.append((words, state, *gates))
             reached.append(state := after)
         states, flat = np.concatenate(reached), targets.ravel()
-        known = np.flatnonzero(flat != self.words)
         classes = np.where(flat == self.words, len(w["word"]), flat // _WORDS_PER_CLASS)
         wrong = _softmax(states @ w["class"] + w["class_bias"])
         wrong[np.arange(len(flat)), classes] -= 1
-        classes, own = classes[known], states[known]
-        words_of = w["word"][classes]
-        inner = _softmax(np.einsum("nh,nwh->nw", own, words_of) + w["word_bias"][classes])
-        inner[np.arange(len(known)), flat[known] % _WORDS_PER_CLASS] -= 1
         back = wrong @ w["class"].T
-        back[known] += np.einsum("nw,nwh->nh", inner, words_of)
-        out = {"class": states.T @ wrong, "class_bias": wrong.sum(0),
-               "word": _summed_rows(w["word"], classes, inner[:, :, None] * own[:, None, :]),
-               "word_bias": _summed_rows(w["word_bias"], classes, inner),
-               "state": np.zeros_like(w["state"]), "bias": np.zeros_like(w["bias"])}
-        given = []
+        # Words of one class lie together, so that each class is a few matrix products.
+        order = np.argsort(classes, kind="stable")
+        ends = np.searchsorted(classes[order], np.arange(len(w["word"]) + 1)).tolist()
+        order = order[:ends[-1]]
+        classes, own = classes[order], states[order]
+        parts = [(c, slice(a, b)) for c, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+        inner = w["word_bias"][classes]
+        for c, part in parts:
+            inner[part] += own[part] @ w["word"][c].T
+        inner = _softmax(inner)
+        inner[np.arange(len(order)), flat[order] % _WORDS_PER_CLASS] -= 1
+        word, word_bias, inner_back = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"]), np.empty_like(own)
+        for c, part in parts:
+            word[c] = inner[part].T @ own[part]
+            word_bias[c] = inner[part].sum(0)
+            inner_back[part] = inner[part] @ w["word"][c]
+        back[order] += inner_back
+        out = {"class": states.T @ wrong, "class_bias": wrong.sum(0), "word": word, "word_bias": word_bias}
+        # What does not depend on later steps is worked out for all of them at once.
+        old, reset, update, kept, new = (np.stack(x) for x in list(zip(*steps))[1:])
+        to_new, to_update = (1 - update) * (1 - new * new), (old - new) * update * (1 - update)
+        to_reset = kept * reset * (1 - reset)
+        goes_on, back_state = (inputs != END)[:, :, None].astype(np.float32), np.ascontiguousarray(w["state"].T)
+        given = np.empty((*inputs.shape, 3 * h), np.float32)
+        d_kept = np.empty_like(given)
         later = np.zeros_like(state)
-        for (words, old, reset, update, kept, new), error in zip(
-                reversed(steps), reversed(back.reshape(len(steps), -1, h))):
-            error = error + later
-            d_new = error * (1 - update) * (1 - new * new)
-            d_update = error * (old - new) * update * (1 - update)
-            d_reset = d_new * kept * reset * (1 - reset)
-            given.append(np.concatenate([d_reset, d_update, d_new], axis=1))
-            d_kept = np.concatenate([d_reset, d_update, d_new * reset], axis=1)
-            out["state"] += old.T @ d_kept
-            out["bias"] += (d_new * reset).sum(0)
-            later = np.where(words[:, None] == END, np.float32(0), error * update + d_kept @ w["state"].T)
-        out["input"] = _summed_rows(w["input"], inputs.ravel(), np.concatenate(given[::-1]))
+        back = back.reshape(len(steps), -1, h)
+        for step in range(len(steps) - 1, -1, -1):
+            error = back[step] + later
+            d_new = error * to_new[step]
+            d_kept[step, :, :h] = d_new * to_reset[step]
+            d_kept[step, :, h:2 * h] = error * to_update[step]
+            d_kept[step, :, 2 * h:] = d_new * reset[step]
+            given[step, :, 2 * h:] = d_new
+            later = (error * update[step] + d_kept[step] @ back_state) * goes_on[step]
+        given[:, :, :2 * h] = d_kept[:, :, :2 * h]
+        given, d_kept = given.reshape(-1, 3 * h), d_kept.reshape(-1, 3 * h)
+        out["state"], out["bias"] = old.reshape(-1, h).T @ d_kept, d_kept[:, 2 * h:].sum(0)
+        out["input"] = _summed_rows(inputs.ravel(), given)
         return out, state

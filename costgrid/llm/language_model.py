@@ -1,9 +1,9 @@
 """Score documents by language models learned from the corpus itself.
 
 Word counts over all training documents give a plain frequency score. A gated
-recurrent model adds context: every task trains a copy on a fixed share of its
-documents and the copies' weights are averaged, so what is learned grows with
-the corpus while no task or driver sees more than its part.
+recurrent model adds context: it learns from every training document once.
+Each task trains a copy on its documents and the copies' weights are averaged,
+so no task or driver sees more than its part.
 
 Most words of a text are among a bounded number of frequent ones, which travel
 to every task. The counts of all rarer words are joined, however many exist.
@@ -80,8 +80,14 @@ def frequent_words(counts: DataFrame, most: int) -> tuple[list[bytes], np.ndarra
     return words, np.array([r["n"] for r in rows]), least
 
 
-def train_model(documents: DataFrame, words: list[bytes], model: GatedModel, share: float, rounds: int) -> GatedModel:
-    """Train ``model`` on ``share`` of the documents in each round, one copy per task, and average the copies."""
+def train_model(documents: DataFrame, words: list[bytes], model: GatedModel, share: float = 1.0,
+                rounds: int = 2) -> GatedModel:
+    """Train ``model`` on ``share`` of the documents, each in one of the ``rounds``.
+
+    In a round every task trains a copy on its documents; the copies are averaged.
+    """
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30))
+    ends = [int(share * (1 << 30) * number / rounds) for number in range(rounds + 1)]
     context = documents.sparkSession.sparkContext
     vocabulary = context.broadcast(b"\n".join(words[:model.words]))
     for number in range(rounds):
@@ -101,7 +107,7 @@ def train_model(documents: DataFrame, words: list[bytes], model: GatedModel, sha
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([float(seen)]), pa.array([own.vector()], pa.list_(pa.float32()))], names=["seen", "weights"])
 
-        drawn = F.pmod(F.xxhash64(F.lit(number), "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))
+        drawn = (place >= ends[number]) & (place < ends[number + 1])
         copies = documents.where(drawn).select("text").mapInArrow(train, "seen double, weights array<float>")
         mean = (copies.select("seen", F.posexplode("weights")).groupBy("pos")
                 .agg((F.sum(F.col("seen") * F.col("col")) / F.sum("seen")).alias("mean")).toPandas())
@@ -110,7 +116,7 @@ def train_model(documents: DataFrame, words: list[bytes], model: GatedModel, sha
     return model
 
 
-def score_documents(documents: DataFrame, frequent: int = 200_000, modelled: int = 2048, share: float = 0.05,
+def score_documents(documents: DataFrame, frequent: int = 200_000, modelled: int = 2048, share: float = 1.0,
                     rounds: int = 2) -> DataFrame:
     """Log10 probability of every whole text under both models.
 
@@ -119,7 +125,8 @@ def score_documents(documents: DataFrame, frequent: int = 200_000, modelled: int
     Returns one row per input row: ``doc_id``, ``held_out``, ``n_tokens`` (with
     the end), ``n_known`` (tokens that training texts have), ``train_tokens``,
     ``base_score`` (add-one frequencies) and ``score`` (the recurrent model).
-    The recurrent model tells ``modelled`` words apart; others share one class
+    The recurrent model learns from ``share`` of the other rows, by default from
+    all, in ``rounds`` parts. It tells ``modelled`` words apart; others share one class
     and there have their add-one frequency. Without training texts every token
     has probability one in ``base_score``.
     """

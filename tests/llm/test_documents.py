@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from costgrid.llm import exact_dedup, language, language_model, licenses, line_dedup, mixing, packing, simhash, token_files
+from costgrid.llm.gated_model import GatedModel
 from costgrid.llm.tokens import default_tokenizer, encoder
 
 from .conftest import ODD
@@ -237,3 +238,12 @@ def test_likelihoods_match_plain_counts(odd, documents):
     assert Counter((r.doc_id, r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in rows) == expected
     assert all(r.score < 0 for r in rows)
     assert language_model.score_documents(documents([]).withColumn("held_out", F.lit(True))).count() == 0
+
+
+def test_recurrent_model_learns_from_every_document(documents):
+    words = [b"", *[b"w%d" % i for i in range(40)]]
+    model = GatedModel(np.full(len(words), 4000), 1)
+    before = model.weights["input"][1:len(words)].copy()
+    rows = documents([(i, f"{word.decode()} " * 4000, None, None) for i, word in enumerate(words[1:])])
+    after = language_model.train_model(rows, words, model).weights["input"][1:len(words)]
+    assert (before != after).any(axis=1).all()
