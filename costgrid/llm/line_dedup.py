@@ -1,4 +1,4 @@
-"""Remove passages of several lines that other documents already contain.
+"""Remove passages that other documents already contain.
 
 A text is cut into chunks of lines where a hash rolled over two neighbouring
 lines meets a condition. Boundaries therefore depend on the lines around them
@@ -8,6 +8,10 @@ repeat anywhere in the corpus, the one in the smallest document id stays.
 One cut misses short passages: their first and last chunks reach into the lines
 around them. Every text is therefore cut several times with different hashes,
 and a line goes if any of its chunks repeats an earlier one.
+
+Longer passages are not left to the cuts. From every line on, and up to every
+line, the shortest run of lines with enough words is a chunk as well. Any shared
+passage with that many words consists of such runs, so it goes wherever it lies.
 """
 
 from __future__ import annotations
@@ -41,23 +45,58 @@ def chunk_places(hashes: Column, lines_per_chunk: int = 3, cuts: int = 6) -> Col
     return F.array_distinct(F.flatten(F.transform(F.array(*[ends(cut) for cut in range(cuts)]), places)))
 
 
-def drop_repeated_passages(documents: DataFrame, lines_per_chunk: int = 3, cuts: int = 6) -> DataFrame:
-    """``documents`` without chunks of two or more lines that an earlier document or place has.
+def worded_lines(lines: Column) -> Column:
+    """The lines that have words: ``at``, counted from 0, and ``words``, how many."""
+    return F.filter(F.transform(lines, lambda line, i: F.struct(
+        i.alias("at"), F.regexp_count(line, F.lit(r"\S+")).alias("words"))), lambda line: line["words"] > 0)
+
+
+def run_places(worded: Column, passage_words: int = 50) -> Column:
+    """Where the shortest runs of lines with over ``passage_words`` words lie, from and up to each of ``worded_lines``.
+
+    An array like that of ``chunk_places``. A run can be a single line.
+    """
+    most = passage_words + 1  # lines that a run can have, as each has a word
+
+    def other_end(lines: Column) -> Column:
+        nothing = F.struct(F.lit(0).alias("at"), F.lit(0).alias("words"))
+        return F.aggregate(lines, nothing, lambda run, line: F.when(run["words"] > passage_words, run).otherwise(
+            F.struct(line["at"].alias("at"), (run["words"] + line["words"]).alias("words"))),
+            lambda run: F.when(run["words"] > passage_words, run["at"]))
+
+    def place(start: Column, last: Column) -> Column:
+        return F.struct(start.alias("start"), (last + 1).alias("end"))
+
+    onward = F.transform(worded, lambda line, i: place(line["at"], other_end(F.slice(worded, i + 1, most))))
+    back = F.transform(worded, lambda line, i: place(other_end(F.reverse(F.slice(
+        worded, F.greatest(i + 2 - most, F.lit(1)), F.least(i + 1, F.lit(most))))), line["at"]))
+    return F.filter(F.array_union(onward, back), lambda p: p["start"].isNotNull() & p["end"].isNotNull())
+
+
+def drop_repeated_passages(documents: DataFrame, lines_per_chunk: int = 3, cuts: int = 6,
+                           passage_words: int = 50) -> DataFrame:
+    """``documents`` without passages that an earlier document or place has.
+
+    These are all runs of whole lines with over ``passage_words`` words, and
+    chunks of two or more lines with fewer.
 
     Reads ``doc_id`` and ``text``; all other columns stay as they are. ``text``
     loses the repeated chunks and ``removed_lines`` says how many lines that
     were (a column of that name is replaced). Chunks are compared byte by byte,
     and every removed line still stands in an earlier place. More ``cuts`` find
-    more of the short passages. Single lines stay, a null text stays null, and
-    repeated rows count as one document, so they lose nothing to each other.
+    more of the short passages. Single lines with fewer words stay, a null text
+    stays null, and repeated rows count as one document, so they lose nothing to
+    each other.
     """
     documents = documents.drop("removed_lines")
     text_key, lines = F.xxhash64("text"), F.split("text", "\n")
     chunks = written(
         documents.where("text is not null")
-        .select("doc_id", text_key.alias("text_key"), F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"))
-        .select(*_ROW, "hashes", F.explode(chunk_places(F.col("hashes"), lines_per_chunk, cuts)).alias("place"))
-        .where("place.end - place.start > 1")
+        .select("doc_id", text_key.alias("text_key"), F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"),
+                worded_lines(lines).alias("worded"))
+        .select(*_ROW, "hashes", F.explode(F.array_union(
+            F.filter(chunk_places(F.col("hashes"), lines_per_chunk, cuts), lambda p: p["end"] - p["start"] > 1),
+            run_places(F.col("worded"), passage_words))).alias("place"))
         .select(*_ROW, "place.start", "place.end", F.xxhash64(
             F.slice("hashes", F.col("place.start") + 1, F.col("place.end") - F.col("place.start"))).alias("digest")),
         "chunks")
@@ -65,7 +104,7 @@ def drop_repeated_passages(documents: DataFrame, lines_per_chunk: int = 3, cuts:
     # The lists below grow with the corpus. Merge joins keep one plan at every size, and adaptive
     # execution still splits their hot keys.
     repeated = written(
-        chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        chunks.groupBy("digest").agg(F.min(F.xxhash64(place)).alias("first"), F.max(F.xxhash64(place)).alias("last"))
         .where("first != last").select("digest"), "repeated-digests")
     suspects = (chunks.join(repeated.hint("merge"), "digest", "left_semi")
                 .groupBy(*_ROW).agg(F.collect_set(F.struct("start", "end", "digest")).alias("places"))

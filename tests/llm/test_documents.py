@@ -200,16 +200,23 @@ def plain_chunks(text, cuts=6):
     return sorted((s, e) for s, e in found if e - s > 1)
 
 
+def long_runs(lines):
+    """(start, end) of every run of lines with over 50 words."""
+    return [(s, e) for s in range(len(lines)) for e in range(s + 1, len(lines) + 1) if len(" ".join(lines[s:e]).split()) > 50]
+
+
 def test_repeated_passages_stay_once(odd, documents):
     passages = [[f"shared line {i} of {n}" for i in range(n)] for n in (3, 4, 5, 6, 30)]
     texts = ["\n".join([f"own start {i}", *passage, f"own end {i}"]) for i in range(5) for passage in passages]
+    single, uneven = " ".join(f"word{i}" for i in range(51)), [" ".join([f"part{i}"] * n) for i, n in enumerate((3, 40, 1, 9))]
+    texts += [f"before {i}\n{single}\nbetween {i}\n" + "\n".join(uneven) + f"\nafter {i}" for i in range(3)]
     texts += ["\n".join(passages[-1] * 2), "a\n\n", "a\n\n"]
     rows = line_dedup.drop_repeated_passages(odd.union(documents([(50 + i, t, "en", "a") for i, t in enumerate(texts)])))
     found = {r.doc_id: r for r in rows.collect() if r.doc_id is not None and r.doc_id >= 50}
     seen, removed = set(), 0
     for i, text in enumerate(texts):
         lines, gone = text.split("\n"), set()
-        for start, end in plain_chunks(text):
+        for start, end in sorted({*plain_chunks(text), *long_runs(lines)}):
             if (chunk := tuple(lines[start:end])) in seen:
                 gone.update(range(start, end))
             seen.add(chunk)
