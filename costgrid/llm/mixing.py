@@ -2,7 +2,7 @@
 
 Each document is repeated a random number of times whose mean is the rate its
 source needs to reach its share. The number comes from inverting the Poisson
-distribution at a uniform value hashed from the document's id and a seed, so
+distribution at a uniform value hashed from the document and a seed, so
 every task decides for itself and a rerun repeats the same mixture. The copies
 are then spread over all partitions in random order.
 """
@@ -73,9 +73,9 @@ def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None
     # Whole rows travel as one column, so their names cannot clash with those used here.
     rows = documents.drop("copy_number").select(F.struct("*").alias("row"))
     drawn = rows.join(rates, F.col("row.source").eqNullSafe(F.col("source"))).withColumn(
-        "draw", uniform(seed, F.col("row.doc_id")))
+        "draw", uniform(seed, F.col("row.doc_id"), F.col("row.text")))
     copies = F.size(F.filter("cdf", lambda p: p <= F.col("draw")))
-    order = F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy_number")
+    order = F.xxhash64(F.lit(seed + 1), "row.doc_id", "row.text", "copy_number")
     return (drawn.withColumn("copies", copies).where("copies > 0")
             .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy_number"))
             .withColumn("order", order).repartition("order").sortWithinPartitions("order").select("row.*", "copy_number"))

@@ -169,6 +169,11 @@ def test_mixture_reaches_the_target_shares(spark, documents):
     assert mixing.mix_sources(documents([])).count() == 0
 
 
+def test_texts_without_ids_are_drawn_apart(documents):
+    mixed = mixing.mix_sources(documents([(None, f"word {i}", "en", "a") for i in range(1000)]))
+    assert len({r["count"] for r in mixed.groupBy("text").count().collect()}) > 2
+
+
 def test_license_phrases_and_changed_notices(documents):
     notice = licenses.NOTICES[0].text.split()
     changed = " ".join(notice[:9] + ["really"] + notice[9:])
