@@ -20,8 +20,11 @@ MIN_LANGUAGE_MARGIN = 0.002
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language compression tells apart."""
-    found = language.identify_language(F.col("text"), language.learn_dictionaries(docs), MIN_LANGUAGE_MARGIN)
+    """Keep documents whose language compression tells apart; without any labelled text to learn from, keep all."""
+    dictionaries = language.learn_dictionaries(docs)
+    if not dictionaries:
+        return docs
+    found = language.identify_language(F.col("text"), dictionaries, MIN_LANGUAGE_MARGIN)
     return docs.where(found["accepted"])
 
 
