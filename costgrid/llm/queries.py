@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costgrid.llm import (
-    exact_dedup, language, language_model, licenses, line_dedup, mixing, packing, simhash, token_files, topk)
+    bpe, exact_dedup, language, language_model, licenses, line_dedup, mixing, packing, simhash, token_files, topk)
 from costgrid.llm.tokens import default_tokenizer
 from costgrid.sources.interim import new_folder
 
@@ -84,3 +84,12 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document, learned on six sevenths of them."""
     documents = _documents(spark, folder).select("doc_id", "text", (_fold(7) == 2).alias("held_out"))
     return language_model.score_documents(documents)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    path = default_tokenizer()
+    encoded = bpe.encode_texts(_documents(spark, folder), path)
+    return encoded.select(
+        "doc_id", F.floor(F.length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(bpe.decoded_text(F.col("token_ids"), path).cast("binary"), 256).alias("decoded_sha256"))
