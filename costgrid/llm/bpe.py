@@ -20,9 +20,8 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costgrid.llm.tokens import IDS, encoder
@@ -33,8 +32,9 @@ _ENCODED_ARROW = pa.schema([("doc_id", pa.int64()), ("token_ids", pa.binary())])
 _PARTS = "row long, part int, signs string"
 _PARTS_ARROW = pa.schema([("row", pa.int64()), ("part", pa.int32()), ("signs", pa.string())])
 _SPECIAL = 0xE000  # a private code point stands for each special token; no sign of a text looks like it
-_REMEMBERED = 400_000
-_AT_ONCE = 16 << 20  # bytes of ids or signs in one batch
+_REMEMBERED = 100_000
+_AT_ONCE = 4 << 20  # signs in one batch
+_ROWS = 256  # texts in one batch
 
 
 class PartEncoder:
@@ -46,23 +46,20 @@ class PartEncoder:
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
-        from tokenizers.models import BPE
 
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
-        self.suffix = model.get("end_of_word_suffix")
+            described = json.load(file)
+        self.suffix = described["model"].get("end_of_word_suffix")
         if not self.suffix:
             raise ValueError(f"{path} does not mark the ends of words")
-        merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
-        self.inner = BPE(model["vocab"], merges)  # for a word whose end lies in another part
+        described["model"]["end_of_word_suffix"] = None
+        self.inner = Tokenizer.from_str(json.dumps(described)).model  # for a word whose end lies in another part
         special = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.special = {content: chr(_SPECIAL + n) for n, content in enumerate(special.values())}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split if special else lambda t: [t]
-        self.signs_of = {i: token.removesuffix(self.suffix) + " " * token.endswith(self.suffix)
-                         for token, i in model["vocab"].items()}
-        self.signs_of |= {i: self.special[content] + " " for i, content in special.items()}
-        self.words = {self.special[content]: [i] for i, content in special.items()}
+        self.reserved = {self.special[content]: [i] for i, content in special.items()}
+        self.words = dict(self.reserved)
 
     def signs(self, text: str) -> str:
         """The whole text as signs."""
@@ -85,20 +82,26 @@ class PartEncoder:
                 found = [t.id for t in self.tokenizer.model.tokenize(word)]
                 if len(word) <= 64:
                     if len(self.words) >= _REMEMBERED:
-                        self.words = {w: i for w, i in self.words.items() if w in self.special.values()}
+                        self.words = dict(self.reserved)
                     self.words[word] = found
             ids += found
         if rest:
             ids += [t.id for t in self.inner.tokenize(rest)]
         return np.array(ids, IDS)
 
+    def signs_of(self, ids: np.ndarray) -> str:
+        """The signs that ``ids`` stand for."""
+        tokens = [self.tokenizer.id_to_token(i) for i in ids.tolist()]
+        return "".join([self.special[t] + " " if t in self.special else t.removesuffix(self.suffix) + " " * t.endswith(self.suffix)
+                        for t in tokens])
+
     def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The ids of two neighbouring parts as one."""
         if not (len(left) and len(right)):
             return np.concatenate([left, right])
         before, after = 1, 1
         while True:
-            window = self.encode("".join([self.signs_of[i] for i in (*left[-before:].tolist(), *right[:after].tolist())]))
+            window = self.encode(self.signs_of(left[-before:]) + self.signs_of(right[:after]))
             begins = before >= len(left) or window[0] == left[-before]
             ends = after >= len(right) or window[-1] == right[after - 1]
             if begins and ends:
@@ -113,7 +116,7 @@ class PartEncoder:
 
 
 def halves(signs: str, longest: int) -> list[str]:
-    """``signs`` cut in two until no part is longer than ``longest``; a space stays with the sign before it."""
+    """``signs`` cut in two until no part is longer than ``longest`` (2 or more); a space stays with the sign before it."""
     if len(signs) <= longest:
         return [signs]
     middle = len(signs) // 2
@@ -139,7 +142,7 @@ def encode_texts(documents: DataFrame, tokenizer_path: str, part_length: int = 1
 
     def encode_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_path).encode
-        for batch in batches:
+        for batch in _slices(batches):
             ids = [encode(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], schema=_ENCODED_ARROW)
 
@@ -175,19 +178,34 @@ def encode_texts(documents: DataFrame, tokenizer_path: str, part_length: int = 1
         long.select("doc_id", "row").join(joined, "row").select("doc_id", "token_ids"))
 
 
-def decoded_text(token_ids: Column, tokenizer_path: str) -> Column:
-    """The text that the tokenizers library decodes ``token_ids`` to, special tokens included.
+def decode_texts(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``encoded`` (``doc_id``, ``token_ids``) with the ``text`` that the tokenizers library decodes the ids to.
 
-    For tokenizers without a decoder of their own: the tokens with a space between them.
+    Special tokens are included. For tokenizers without a decoder of their own,
+    which give their tokens with a space between them.
     """
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = part_encoder(tokenizer_path).tokenizer
-        if tokenizer.decoder is not None:
-            raise ValueError(f"{tokenizer_path} has a decoder of its own")
-        tokens = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
-        for series in batches:
-            yield pd.Series([" ".join([tokens[i] for i in np.frombuffer(ids, IDS).tolist()]) for ids in series], dtype=object)
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = _tokens(tokenizer_path)
+        for batch in _slices(batches):
+            texts = [" ".join([tokens[i] for i in np.frombuffer(ids.as_py(), IDS).tolist()]) for ids in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "token_ids", "text"])
+
+    return encoded.select("doc_id", "token_ids").mapInArrow(decode, f"{_ENCODED}, text string")
+
+
+@functools.lru_cache(maxsize=2)
+def _tokens(path: str) -> list[str]:
+    """Every token by its id."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    if tokenizer.decoder is not None:
+        raise ValueError(f"{path} has a decoder of its own")
+    return [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
+
 
-    return decode(token_ids)
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, _ROWS):
+            yield batch.slice(at, _ROWS)

@@ -89,7 +89,7 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     path = default_tokenizer()
-    encoded = bpe.encode_texts(_documents(spark, folder), path)
-    return encoded.select(
-        "doc_id", F.floor(F.length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded_text(F.col("token_ids"), path).cast("binary"), 256).alias("decoded_sha256"))
+    decoded = bpe.decode_texts(bpe.encode_texts(_documents(spark, folder), path), path)
+    return decoded.select(
+        "doc_id", F.floor(F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
