@@ -16,7 +16,10 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costgrid.plans import allocation, analytics, feeds, fx_checks, payments, phases, publish, quality, reports, revised
+from costgrid.plans import (
+    allocation, analytics, chargeback, feeds, forecast, fx_checks, history, levels, payments, phases, publish, quality, reports,
+    revised, suggestions)
+from costgrid.plans.cross_rates import cross_rates as rates_between_currencies
 from costgrid.session import checkpoint_root, output_root
 from costgrid.sources.loader import Sources, load_source, sources_for
 from costgrid.sources.tables import SnapshotTable, UpsertLog
@@ -462,3 +465,47 @@ def spend_by_month(spark, source):
 def spend_by_phase(spark, source):
     """Paid spend per project and the design phase under way on each posting day."""
     return payments.spend_by_phase(sources_for(spark, source))
+
+
+def forecast_project_spend(spark, source):
+    """Paid spend per project forecast for three months, with a backtest on the latest three."""
+    return forecast.forecast_project_spend(sources_for(spark, source))
+
+
+def likely_double_payments(spark, source):
+    """Payments with an earlier one of the same project and amount within thirty days."""
+    return payments.likely_double_payments(sources_for(spark, source).get("ledger_postings"))
+
+
+# --- budget history, matching and totals ---------------------------------------------------
+
+def budget_timeline(spark, source):
+    """The revision and amount each budget stood at on any past day, by what had arrived then."""
+    src = sources_for(spark, source)
+    return history.budget_timeline(src.budgets, src.revisions, src.revision_details)
+
+
+def revision_line_changes(spark, source):
+    """Lines each revision added, removed or changed against the one before."""
+    src = sources_for(spark, source)
+    return history.revision_line_changes(src.revisions, src.revision_details)
+
+
+def suggest_plan_matches(spark, source):
+    """The plan line with the most similar wording for every line key that finds none."""
+    return suggestions.suggest_plan_matches(sources_for(spark, source))
+
+
+def cross_rates(spark, source):
+    """Daily exchange rates between any two currencies, linked through others where needed."""
+    return rates_between_currencies(sources_for(spark, source).fx_rates)
+
+
+def floor_chargeback(spark, source):
+    """Write and return paid spend charged to floors in cents that add up exactly."""
+    return _commit_and_read(spark, source, "floor_chargeback", chargeback.floor_chargeback(sources_for(spark, source)))
+
+
+def cost_totals_by_level(spark, source):
+    """Plan, revised, paid and projected totals per item, category, project and portfolio."""
+    return levels.cost_totals_by_level(sources_for(spark, source))

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costgrid.functions import exact_double
+from costgrid.operators import rank_newest_first
 from costgrid.plans.revised import REVISED_PROJECT_RATES_SQL, revised_project_rates
+from costgrid.sources.interim import written
 from costgrid.sources.loader import Sources
 
 
-def _daily_payments(src: Sources) -> DataFrame:
+def daily_payments(src: Sources) -> DataFrame:
     """Postings of known projects added up per project and day, so later steps see at most a calendar per project."""
     known = src.projects.where(F.col("uuid").isNotNull()).select("id", F.col("uuid").alias("project_uuid"))
     return (src.get("ledger_postings").join(known, F.col("project_id") == F.col("id"))
@@ -25,7 +27,7 @@ def spend_by_month(src: Sources) -> DataFrame:
     total. A budget whose day has several exchange rates counts once, at the
     largest of its amounts.
     """
-    months = _daily_payments(src).groupBy("project_uuid", F.trunc("posted_date", "month").alias("month")).agg(
+    months = daily_payments(src).groupBy("project_uuid", F.trunc("posted_date", "month").alias("month")).agg(
         F.sum("postings").alias("postings"), F.sum("paid").alias("paid"))
     budgets = (revised_project_rates(src).groupBy("project_uuid", "budget_uuid")
                .agg(F.max(F.col("revised_budget_per_usf") * F.col("project_total_usf")).alias("budget"))
@@ -50,13 +52,45 @@ def spend_by_phase(src: Sources) -> DataFrame:
                .groupBy("project_uuid", F.to_date("created_date").alias("posted_date"))
                .agg(F.max(F.struct("created_date", "sequence", "uuid", "name")).alias("iteration")))
     until = Window.partitionBy("project_uuid").orderBy("posted_date")
-    days = (_daily_payments(src).unionByName(started, allowMissingColumns=True)
+    days = (daily_payments(src).unionByName(started, allowMissingColumns=True)
             .withColumn("phase", F.max("iteration").over(until)["name"]).where("postings is not null"))
     return days.groupBy("project_uuid", "phase").agg(
         F.sum("postings").alias("postings"), exact_double(F.sum("paid")).alias("paid"),
         F.min("posted_date").alias("first_posted"), F.max("posted_date").alias("last_posted"))
 
 
+def likely_double_payments(postings: DataFrame, days: int = 30) -> DataFrame:
+    """Payments that have an earlier twin: same project, exactly the same amount, at most ``days`` days before.
+
+    Of two postings on one day the smaller ``posting_id`` is the earlier. Returns how
+    many ``twins`` each has and the latest of them. Pairs are never listed: what lies
+    before a day is a running count over days, and what lies before a posting within its
+    day is its position, numbered over all tasks, so any number of postings may be alike.
+    """
+    alike = ["project_id", "paid_amount"]
+    paid = postings.where("project_id is not null and posted_date is not null and paid_amount > 0").select(
+        "posting_id", "project_id", "posted_date", "paid_amount")
+    repeated = paid.groupBy(*alike).count().where("count > 1").select(*alike)
+    day = F.struct(*alike, "posted_date")
+    rows = written(paid.join(repeated, alike).withColumn("day", day), "repeated-payments")
+    ranked = rank_newest_first(rows.withColumn("before", -F.col("posting_id")), group="day", newest="before", tiebreak="posting_id",
+                               keep=["day", "posting_id"])
+    same_day = ranked.select("day", (F.col("rn") + 1).alias("rn"), F.col("posting_id").alias("previous_id"))
+
+    daily = ranked.groupBy("day").agg(F.count(F.lit(1)).alias("postings"), F.max("posting_id").alias("last_id")).select(
+        "day", "day.*", "postings", "last_id", F.unix_date("day.posted_date").alias("number"))
+    window = Window.partitionBy(*alike).orderBy("number").rangeBetween(-days, -1)
+    earlier = daily.select("day", F.sum("postings").over(window).alias("earlier"),
+                           F.max(F.struct("posted_date", "last_id")).over(window).alias("latest"))
+    found = ranked.join(same_day, ["day", "rn"], "left").join(earlier, "day")
+    twins = F.col("rn") - 1 + F.coalesce("earlier", F.lit(0))
+    twin_date = F.when(F.col("previous_id").isNotNull(), F.col("day.posted_date")).otherwise(F.col("latest.posted_date"))
+    return found.where(twins > 0).select(
+        "posting_id", "day.project_id", "day.posted_date", "day.paid_amount", twins.cast("long").alias("twins"),
+        F.coalesce("previous_id", "latest.last_id").alias("twin_posting_id"),
+        F.datediff("day.posted_date", twin_date).alias("days_apart"))
+
+
 # Plain SQL (DuckDB).
 
 _POSTINGS_SQL = """
@@ -94,3 +128,14 @@ SELECT project_uuid, phase, COUNT(*) AS postings, CAST(SUM(paid_amount) AS DOUBL
        MIN(posted_date) AS first_posted, MAX(posted_date) AS last_posted
 FROM placed WHERE place = 1 GROUP BY project_uuid, phase
 """
+
+LIKELY_DOUBLE_PAYMENTS_SQL = """
+SELECT a.posting_id, a.project_id, a.posted_date, a.paid_amount, COUNT(*) AS twins,
+       arg_max(b.posting_id, (b.posted_date, b.posting_id)) AS twin_posting_id,
+       CAST(MIN(a.posted_date - b.posted_date) AS INTEGER) AS days_apart
+FROM ledger_postings a JOIN ledger_postings b
+  ON a.project_id = b.project_id AND a.paid_amount = b.paid_amount AND a.paid_amount > 0
+ AND b.posted_date BETWEEN a.posted_date - 30 AND a.posted_date
+ AND (b.posted_date < a.posted_date OR b.posting_id < a.posting_id)
+GROUP BY ALL
+"""

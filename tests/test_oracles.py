@@ -5,7 +5,9 @@ The odd tables carry NULL keys, repeated rows and repeated keys.
 
 import pytest
 
-from costgrid.plans import allocation, analytics, feeds, fx_checks, payments, phases, quality, reports, revised
+from costgrid.plans import (
+    allocation, analytics, chargeback, cross_rates, feeds, fx_checks, history, levels, payments, phases, quality, reports, revised,
+    suggestions)
 from costgrid.sources.loader import LOAD_SQL, Sources
 from costgrid.streaming import totals as stream_sql
 from tests.compare import assert_same_rows, data_dir
@@ -107,6 +109,14 @@ CASES = {
     "plan_rates_usd": (fx_checks.plan_rates_usd, fx_checks.PLAN_RATES_USD_SQL),
     "revised_totals_by_iteration": (phases.revised_totals_by_iteration,
                                     phases.REVISED_TOTALS_BY_ITERATION_SQL),
+    "budget_timeline": (lambda s: history.budget_timeline(s.budgets, s.revisions, s.revision_details),
+                        history.BUDGET_TIMELINE_SQL),
+    "revision_line_changes": (lambda s: history.revision_line_changes(s.revisions, s.revision_details),
+                              history.REVISION_LINE_CHANGES_SQL),
+    "suggest_plan_matches": (suggestions.suggest_plan_matches, suggestions.SUGGEST_PLAN_MATCHES_SQL),
+    "cross_rates": (lambda s: cross_rates.cross_rates(s.fx_rates), cross_rates.CROSS_RATES_SQL),
+    "floor_chargeback": (chargeback.floor_chargeback, chargeback.FLOOR_CHARGEBACK_SQL),
+    "cost_totals_by_level": (levels.cost_totals_by_level, levels.COST_TOTALS_BY_LEVEL_SQL),
     **{f"load_{role}": ((lambda r: (lambda s: s.get(r)))(role), sql) for role, sql in LOAD_SQL.items()},
 }
 
