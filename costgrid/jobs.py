@@ -17,8 +17,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from costgrid.plans import (
-    allocation, analytics, chargeback, feeds, forecast, fx_checks, history, levels, payments, phases, publish, quality, reports,
-    revised, suggestions)
+    allocation, analytics, chargeback, feeds, forecast, fx_checks, history, levels, payments, phases, publish, quality, refresh,
+    reports, revised, suggestions)
 from costgrid.plans.cross_rates import cross_rates as rates_between_currencies
 from costgrid.session import checkpoint_root, output_root
 from costgrid.sources.loader import Sources, load_source, sources_for
@@ -177,6 +177,11 @@ def merge_project_report(spark, source):
     return publish.merge_project_report(src, _table_root(spark, source, "project_report_merged"))
 
 
+def refresh_reports(spark, source):
+    """Bring the stored line and project reports up to date, computing only changed projects; return what changed."""
+    return refresh.refresh_reports(sources_for(spark, source), _table_root(spark, source, "refreshed"))
+
+
 # --- allocation and reconciliation ---------------------------------------------------
 
 def allocate_floors_by_area(spark, source):
