@@ -24,11 +24,31 @@ from costgrid.sources.interim import written
 _ROW = ["doc_id", "text_key"]
 
 
+def _place(start: Column, end: Column) -> Column:
+    """Lines ``start`` (from 0) to ``end`` (exclusive) as one number, by which Spark can hash places."""
+    return F.shiftleft(start.cast("long"), 32) + end
+
+
+def _start(place: Column) -> Column:
+    return F.shiftright(place, 32).cast("int")
+
+
+def _end(place: Column) -> Column:
+    return place.bitwiseAND(0xFFFFFFFF).cast("int")
+
+
+def _part(values: Column, first: Column, last: Column) -> Column:
+    """The values from one place (from 0) to another, backwards if that comes first.
+
+    ``slice`` copies the whole array each time it is used on every element.
+    """
+    return F.transform(F.sequence(first, last), lambda i: F.get(values, i))
+
+
 def chunk_places(hashes: Column, lines_per_chunk: int = 3, cuts: int = 6) -> Column:
     """Where the chunks of a text lie, given the hashes of its lines.
 
-    An array of ``start`` (from 0) and ``end`` (exclusive), each place once. In
-    each of the ``cuts`` a chunk ends where the hash of the cut's number, a line
+    An array of places (see ``_place``), each once. In each of the ``cuts`` a chunk ends where the hash of the cut's number, a line
     and the one before it is a multiple of ``lines_per_chunk``, its usual length.
     """
     last = F.size(hashes)
@@ -39,8 +59,7 @@ def chunk_places(hashes: Column, lines_per_chunk: int = 3, cuts: int = 6) -> Col
                               F.lit(lines_per_chunk)) == 0)))
 
     def places(of_cut: Column) -> Column:
-        return F.transform(of_cut, lambda end, i: F.struct(
-            F.coalesce(F.get(of_cut, i - 1), F.lit(0)).alias("start"), end.alias("end")))
+        return F.transform(of_cut, lambda end, i: _place(F.coalesce(F.get(of_cut, i - 1), F.lit(0)), end))
 
     return F.array_distinct(F.flatten(F.transform(F.array(*[ends(cut) for cut in range(cuts)]), places)))
 
@@ -58,19 +77,17 @@ def run_places(worded: Column, passage_words: int = 50) -> Column:
     """
     most = passage_words + 1  # lines that a run can have, as each has a word
 
-    def other_end(lines: Column) -> Column:
+    def other_end(first: Column, last: Column) -> Column:
         nothing = F.struct(F.lit(0).alias("at"), F.lit(0).alias("words"))
-        return F.aggregate(lines, nothing, lambda run, line: F.when(run["words"] > passage_words, run).otherwise(
+        return F.aggregate(_part(worded, first, last), nothing, lambda run, line: F.when(
+            run["words"] > passage_words, run).otherwise(
             F.struct(line["at"].alias("at"), (run["words"] + line["words"]).alias("words"))),
             lambda run: F.when(run["words"] > passage_words, run["at"]))
 
-    def place(start: Column, last: Column) -> Column:
-        return F.struct(start.alias("start"), (last + 1).alias("end"))
-
-    onward = F.transform(worded, lambda line, i: place(line["at"], other_end(F.slice(worded, i + 1, most))))
-    back = F.transform(worded, lambda line, i: place(other_end(F.reverse(F.slice(
-        worded, F.greatest(i + 2 - most, F.lit(1)), F.least(i + 1, F.lit(most))))), line["at"]))
-    return F.filter(F.array_union(onward, back), lambda p: p["start"].isNotNull() & p["end"].isNotNull())
+    onward = F.transform(worded, lambda line, i: _place(
+        line["at"], other_end(i, F.least(i + most, F.size(worded)) - 1) + 1))
+    back = F.transform(worded, lambda line, i: _place(other_end(i, F.greatest(i - most + 1, F.lit(0))), line["at"] + 1))
+    return F.filter(F.array_union(onward, back), lambda place: place.isNotNull())
 
 
 def drop_repeated_passages(documents: DataFrame, lines_per_chunk: int = 3, cuts: int = 6,
@@ -94,11 +111,13 @@ def drop_repeated_passages(documents: DataFrame, lines_per_chunk: int = 3, cuts:
         documents.where("text is not null")
         .select("doc_id", text_key.alias("text_key"), F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"),
                 worded_lines(lines).alias("worded"))
-        .select(*_ROW, "hashes", F.explode(F.array_union(
-            F.filter(chunk_places(F.col("hashes"), lines_per_chunk, cuts), lambda p: p["end"] - p["start"] > 1),
-            run_places(F.col("worded"), passage_words))).alias("place"))
-        .select(*_ROW, "place.start", "place.end", F.xxhash64(
-            F.slice("hashes", F.col("place.start") + 1, F.col("place.end") - F.col("place.start"))).alias("digest")),
+        .select(*_ROW, "hashes", F.array_union(
+            F.filter(chunk_places(F.col("hashes"), lines_per_chunk, cuts), lambda p: _end(p) - _start(p) > 1),
+            run_places(F.col("worded"), passage_words)).alias("places"))
+        .select(*_ROW, F.explode(F.transform("places", lambda p: F.struct(
+            _start(p).alias("start"), _end(p).alias("end"),
+            F.xxhash64(_part(F.col("hashes"), _start(p), _end(p) - 1)).alias("digest")))).alias("chunk"))
+        .select(*_ROW, "chunk.*"),
         "chunks")
     place = F.struct(*_ROW, "start", "end")
     # The lists below grow with the corpus. Merge joins keep one plan at every size, and adaptive
