@@ -27,26 +27,28 @@ def words_only(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " ")
 
 
-def learn_dictionaries(labelled: DataFrame, dictionary_bytes: int = 1 << 16, max_languages: int = 200) -> dict[str, bytes]:
+def learn_dictionaries(labelled: DataFrame, dictionary_bytes: int = 1 << 16, total_bytes: int = 1 << 24) -> dict[str, bytes]:
     """A dictionary for each language, from excerpts of a bounded random sample of its texts.
 
     Reads ``doc_id``, ``text`` and ``lang``; rows without text or language are
-    left out. Each of the ``max_languages`` most frequent languages gets at
-    most ``dictionary_bytes``. Excerpts start anywhere in a text. The languages
-    come in order of frequency.
+    left out. Every language gets at most ``dictionary_bytes``, and less where there
+    are so many that they would exceed ``total_bytes`` together. Excerpts start anywhere
+    in a text and are drawn by id and text, so null or shared ids do no harm; repeated
+    rows count once. The languages come in order of frequency.
     """
     labelled = labelled.where("text is not null and lang is not null").select(
         "doc_id", "lang", words_only(F.col("text")).alias("text"))
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     if not counts:
         return {}
+    dictionary_bytes = max(_EXCERPT, min(dictionary_bytes, total_bytes // len(counts)))
     wanted = 2 * dictionary_bytes // _EXCERPT
     rates = F.create_map(*[F.lit(x) for row in counts for x in (row["lang"], min(1.0, wanted / row["count"]))])
-    drawn = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    start = F.pmod(F.xxhash64(F.lit("start"), "doc_id"), F.greatest(F.length("text") - _EXCERPT, F.lit(1))) + 1
+    drawn = F.pmod(F.xxhash64(F.lit("sample"), "doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    start = F.pmod(F.xxhash64(F.lit("start"), "doc_id", "text"), F.greatest(F.length("text") - _EXCERPT, F.lit(1))) + 1
     excerpts = (labelled.where(drawn < rates[F.col("lang")])
                 .select("lang", F.col("text").substr(start.cast("int"), F.lit(_EXCERPT)).alias("excerpt"),
-                        F.xxhash64("doc_id").alias("place"))
+                        F.xxhash64("doc_id", "text").alias("place")).distinct()
                 .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "excerpt"))).alias("excerpts")))
     found = {row["lang"]: " ".join(e["excerpt"] for e in row["excerpts"]) for row in excerpts.collect()}
     return {row["lang"]: found.get(row["lang"], "").encode()[:dictionary_bytes] for row in counts}

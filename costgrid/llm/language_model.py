@@ -144,7 +144,7 @@ def score_documents(documents: DataFrame, frequent: int = 200_000, modelled: int
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed, frequencies, model = shared.value
         ids = {word: i for i, word in enumerate(listed.split(b"\n"))}
-        rare, logs = len(ids), np.append(np.log10(frequencies + 1.0), 0.0)
+        rare, logs, known = len(ids), np.append(np.log10(frequencies + 1.0), 0.0), np.append(frequencies > 0, False)
         for batch in batches:
             for at in range(0, batch.num_rows, _SCORED_AT_ONCE):
                 part = batch.slice(at, _SCORED_AT_ONCE)
@@ -155,7 +155,7 @@ def score_documents(documents: DataFrame, frequent: int = 200_000, modelled: int
                     other = numbers >= model.words
                     found = logs[numbers]
                     unlisted = [text[i] for i in np.flatnonzero(numbers == rare)]
-                    rows.append((len(text), len(text) - len(unlisted), found.sum(), found[other].sum(), int(other.sum()),
+                    rows.append((len(text), int(known[numbers].sum()), found.sum(), found[other].sum(), int(other.sum()),
                                  unlisted))
                     texts.append(np.minimum(numbers, model.words))
                 *columns, unlisted = zip(*rows)

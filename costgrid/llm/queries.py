@@ -38,7 +38,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned on two thirds of them."""
-    documents = _documents(spark, folder).select("doc_id", "text", "lang", (_fold(3) == 1).alias("held_out"))
+    documents = _documents(spark, folder).select(
+        "doc_id", "text", "lang", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"))
     dictionaries = language.learn_dictionaries(documents.where("not held_out"))
     return documents.select("doc_id", "held_out", language.identify_language(F.col("text"), dictionaries).alias("found")).select(
         "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")

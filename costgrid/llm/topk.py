@@ -84,12 +84,13 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float
     the smaller id and rows with the query's own id are left out. Vectors that
     are null or hold a null or non-finite component, and null ids, take no part;
     a shorter vector counts as ending in zeros. Queries that share an id are
-    one query; repeated candidates are listed once.
+    one query; candidates that share one all take part, exact repeats once.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(math.inf)))
     clean = [t.where(F.col("vec_id").isNotNull() & finite)
              .select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-             .groupBy("vec_id").agg(F.max("embedding").alias("embedding")) for t in (vectors, queries)]
+             for t in (vectors, queries)]
+    clean = [clean[0].distinct(), clean[1].groupBy("vec_id").agg(F.max("embedding").alias("embedding"))]
     n, dimensions = clean[0].agg(F.count("*"), F.max(F.size("embedding"))).first()
     asked, query_dimensions = clean[1].agg(F.count("*"), F.max(F.size("embedding"))).first()
     dimensions = max(dimensions or 0, query_dimensions or 0)

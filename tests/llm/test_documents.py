@@ -259,3 +259,24 @@ def test_recurrent_model_learns_from_every_document(documents):
     rows = documents([(i, f"{word.decode()} " * 4000, None, None) for i, word in enumerate(words[1:])])
     after = language_model.train_model(rows, words, model).weights["input"][1:len(words)]
     assert (before != after).any(axis=1).all()
+
+
+def test_rare_languages_and_missing_ids_are_learned(documents):
+    # Invented languages: each repeats words of its own.
+    rows = [(None, f"lang{chr(97 + i // 26)}{chr(97 + i % 26)} " * 30, f"l{i:03}", "a") for i in range(230) for _ in range(2)]
+    dictionaries = language.learn_dictionaries(documents(rows))
+    assert len(dictionaries) == 230 and all(dictionaries.values())
+    found = documents([(1, "langhv langhv langhv", None, None)])
+    assert found.select(language.identify_language(found["text"], dictionaries).language.alias("l")).first().l == "l203"
+
+
+@pytest.mark.parametrize("rate", [0.2, 9.0, 1e6])
+def test_repeats_follow_the_poisson_distribution(spark, rate):
+    from pyspark.sql import functions as F
+
+    found = spark.range(1).select(mixing.poisson_cdf(F.lit(rate)).alias("x")).first().x
+    total = 0.0
+    for k, chance in enumerate(found.cdf, found.first):
+        total += math.exp(k * math.log(rate) - rate - math.lgamma(k + 1))
+        assert chance == pytest.approx(total, abs=1e-8)
+    assert total == pytest.approx(1, abs=1e-8) and len(found.cdf) < 25_000
