@@ -121,12 +121,14 @@ class GatedModel:
             found[at] += _log_chance(states[at] @ w["word"][c].T + w["word_bias"][c], targets[at] % _WORDS_PER_CLASS)
         return found
 
-    def train(self, text: np.ndarray, rate: float = 0.1, rows: int = 64) -> GatedModel:
+    def train(self, text: np.ndarray, rate: float = 0.2, rows: int = 256) -> GatedModel:
         """Adjust the weights to a stream of documents by truncated backpropagation.
 
-        The stream is read in ``rows`` parallel parts; the state crosses windows and starts anew with
-        each document, while gradients end at the window.
+        The stream is read in at most ``rows`` parallel parts, and in fewer if it is short, so that it still
+        brings several updates. The state crosses windows and starts anew with each document, while gradients
+        end at the window.
         """
+        rows = min(rows, -(-len(text) // (16 * _WINDOW)))
         length = -(-len(text) // rows)
         text = np.append(np.resize(text, length * rows).reshape(rows, length), np.full((rows, 1), END), axis=1)
         squares = {k: np.full(v.shape, 1e-6, np.float32) for k, v in self.weights.items()}
