@@ -17,8 +17,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from costgrid.plans import (
-    allocation, analytics, chargeback, feeds, forecast, fx_checks, history, levels, payments, phases, publish, quality, refresh,
-    reports, revised, suggestions)
+    allocation, analytics, chargeback, feeds, forecast, fx_checks, history, levels, payment_watch, payments, phases,
+    publish, quality, refresh, reports, revised, suggestions)
 from costgrid.plans.cross_rates import cross_rates as rates_between_currencies
 from costgrid.session import checkpoint_root, output_root
 from costgrid.sources.loader import Sources, load_source, sources_for
@@ -482,6 +482,11 @@ def likely_double_payments(spark, source):
     return payments.likely_double_payments(sources_for(spark, source).get("ledger_postings"))
 
 
+def unusual_payment_rates(spark, source, since=None):
+    """Per month and category, payments unusually high for their project's size; ``since`` reads only newer months."""
+    return payment_watch.watch_payments(sources_for(spark, source), _table_root(spark, source, "payment_watch"), since)
+
+
 # --- budget history, matching and totals ---------------------------------------------------
 
 def budget_timeline(spark, source):
