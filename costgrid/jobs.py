@@ -17,7 +17,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from costgrid.plans import (
-    allocation, analytics, chargeback, feeds, forecast, fx_checks, history, levels, payment_watch, payments, phases,
+    allocation, analytics, categorize, chargeback, feeds, forecast, fx_checks, history, levels, payment_watch, payments, phases,
     publish, quality, refresh, reports, revised, suggestions)
 from costgrid.plans.cross_rates import cross_rates as rates_between_currencies
 from costgrid.session import checkpoint_root, output_root
@@ -487,6 +487,11 @@ def unusual_payment_rates(spark, source, since=None):
     return payment_watch.watch_payments(sources_for(spark, source), _table_root(spark, source, "payment_watch"), since)
 
 
+def suggest_ledger_categories(spark, source):
+    """Ledger items with the cost category that the wording of budget lines suggests."""
+    return categorize.suggest_ledger_categories(sources_for(spark, source))
+
+
 # --- budget history, matching and totals ---------------------------------------------------
 
 def budget_timeline(spark, source):
