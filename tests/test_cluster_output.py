@@ -31,6 +31,7 @@ def folder(spark, tmp_path_factory):
     "stream_job_cost_totals",
     "reconcile_totals",
     "stream_latest_revisions",
+    "stream_revision_detail_sums",
 ])
 def test_jobs_write_into_the_warehouse_of_a_cluster(spark, folder, monkeypatch, job):
     monkeypatch.setattr(spark.sparkContext, "master", "spark://made-up-host:7077")  # made up; the session stays local
