@@ -32,6 +32,7 @@ def folder(spark, tmp_path_factory):
     "reconcile_totals",
     "stream_latest_revisions",
     "stream_revision_detail_sums",
+    "unusual_payment_rates",
 ])
 def test_jobs_write_into_the_warehouse_of_a_cluster(spark, folder, monkeypatch, job):
     monkeypatch.setattr(spark.sparkContext, "master", "spark://made-up-host:7077")  # made up; the session stays local
