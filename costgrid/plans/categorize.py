@@ -19,8 +19,8 @@ _UNSEEN = 0.1  # how often a word counts as seen with a category that it never m
 
 
 def _features(text: Column) -> Column:
-    """The different words of a text and, told apart by a leading blank, the text itself."""
-    return F.array_append(words_of(text), F.concat(F.lit(" "), text))
+    """How many features a text has: its different words and the text itself."""
+    return F.size(words_of(text)) + 1
 
 
 def labelled_wordings(src: Sources) -> DataFrame:
@@ -38,24 +38,28 @@ def propose_labels(texts: DataFrame, wordings: DataFrame) -> DataFrame:
     ``wordings`` has ``text``, ``label`` and ``lines``. Texts that share no word with any of them get the most
     frequent label; ties go to the smallest. Without wordings there are no rows.
     """
-    wordings = written(wordings, "labelled-wordings")
-    seen = written(wordings.select("label", "lines", F.explode(_features(F.col("text"))).alias("word"))
+    wordings = written(wordings.withColumn("features", _features(F.col("text"))), "labelled-wordings")
+    seen = written(wordings.select("label", "lines", F.explode(words_of("text")).alias("word"))
                    .groupBy("word", "label").agg(F.sum("lines").alias("n")), "words-by-label")
-    labels = (wordings.groupBy("label").agg(F.sum("lines").alias("lines"))
-              .join(seen.groupBy("label").agg(F.sum("n").alias("words")), "label"))
+    labels = written(wordings.groupBy("label").agg(
+        F.sum("lines").alias("lines"), F.sum(F.col("lines") * F.col("features")).alias("words")), "labels")
     usual = labels.agg(F.min_by("label", F.struct(-F.col("lines"), "label"))).first()[0]
     if usual is None:
         return texts.select("text", F.lit(None).cast("string").alias("label")).where(F.lit(False))
-    vocabulary = seen.agg(F.count_distinct("word")).first()[0]
+    vocabulary = sum(known.agg(F.count_distinct(word)).first()[0] for known, word in ((seen, "word"), (wordings, "text")))
 
-    asked = texts.where("text is not null").select("text").distinct()
-    met = (asked.select("text", F.explode(_features(F.col("text"))).alias("word")).join(seen, "word")
-           .groupBy("text", "label").agg(F.sum(F.log(1 + F.col("n") / _UNSEEN)).alias("evidence")))
-    words = F.size(_features(F.col("text")))
-    chance = F.log("lines") + F.col("evidence") - words * F.log(F.col("words") + _UNSEEN * vocabulary)
-    best = (met.join(labels, "label").select("text", "label", F.round(-chance, 9).alias("unlikely"))
-            .groupBy("text").agg(F.min(F.struct("unlikely", "label")).alias("best")))
-    return asked.join(best, "text", "left").select("text", F.coalesce("best.label", F.lit(usual)).alias("label"))
+    # A text can be long and has many words and labels to be looked up, so a number stands for it there.
+    asked = written(texts.where("text is not null").select("text").distinct().select(
+        F.monotonically_increasing_id().alias("id"), "text", _features(F.col("text")).alias("features")), "asked-texts")
+    by_word = asked.select("id", "features", F.explode(words_of("text")).alias("word")).join(seen, "word")
+    as_whole = (asked.join(wordings.select("text", "label", "lines"), "text")
+                .groupBy("id", "features", "label").agg(F.sum("lines").alias("n")))
+    met = (by_word.select("id", "features", "label", "n").unionByName(as_whole)
+           .groupBy("id", "features", "label").agg(F.sum(F.log(1 + F.col("n") / _UNSEEN)).alias("evidence")))
+    chance = F.log("lines") + F.col("evidence") - F.col("features") * F.log(F.col("words") + _UNSEEN * vocabulary)
+    best = (met.join(labels, "label").select("id", "label", F.round(-chance, 9).alias("unlikely"))
+            .groupBy("id").agg(F.min(F.struct("unlikely", "label")).alias("best")))
+    return asked.join(best, "id", "left").select("text", F.coalesce("best.label", F.lit(usual)).alias("label"))
 
 
 def suggest_ledger_categories(src: Sources) -> DataFrame:

@@ -1,5 +1,6 @@
 """Proposed ledger categories: far fewer mistakes than the most frequent one, and defined results on odd rows."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -37,3 +38,10 @@ def test_proposals_for_odd_wordings(spark):
     assert Counter(map(tuple, found)) == Counter([
         ("oak desk", "FURNITURE"), ("lamp", "LIGHT"), ("?!", "FURNITURE"), ("", "LIGHT"), ("wall", "A")])
     assert categorize.propose_labels(texts, known.where(F.lit(False))).count() == 0
+
+
+def test_long_texts_are_not_copied_for_each_of_their_words(spark):
+    known = spark.createDataFrame([("oak desk", "FURNITURE", 3), ("desk lamp", "LIGHT", 1)], WORDINGS)
+    plan = categorize.propose_labels(known.select("text"), known)._jdf.queryExecution().executedPlan().toString()
+    beside_a_word = re.findall(r"\), \[([^\]]*)\], (?:true|false), \[word#", plan)
+    assert beside_a_word and not any("text#" in columns for columns in beside_a_word)
