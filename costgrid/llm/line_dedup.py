@@ -136,9 +136,16 @@ def drop_repeated_passages(documents: DataFrame, lines_per_chunk: int = 3, cuts:
         .select(*_ROW, "place.*", F.array_join(F.slice(
             "lines", F.col("place.start") + 1, F.col("place.end") - F.col("place.start")), "\n").alias("chunk")),
         "repeated-chunks")
-    firsts = written(copies.groupBy("digest", "chunk").agg(F.min(place).alias("first")), "first-chunks")
+    by_text = copies.groupBy("digest", "chunk").agg(F.min(place).alias("first"))
+    firsts = written(by_text.groupBy("digest").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("texts")), "first-chunks")
+    # Chunks of equal digests are nearly always equal. Those that are need not be sent along with their text again.
+    later = copies.drop("chunk").join(firsts.where("texts = 1").hint("merge"), "digest").drop("texts")
+    unequal = firsts.where("texts > 1").select("digest")
+    if not unequal.isEmpty():
+        later = later.unionByName(copies.join(unequal, "digest", "left_semi").join(
+            by_text.join(unequal, "digest", "left_semi").hint("merge"), ["digest", "chunk"]).drop("chunk"))
     surplus = written(
-        copies.join(firsts.hint("merge"), ["digest", "chunk"]).where(place != F.col("first"))
+        later.where(place != F.col("first"))
         .select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"),
                 F.explode(F.sequence("start", F.col("end") - 1)).alias("line"))
         .groupBy("_doc_id", "_text_key").agg(F.collect_set("line").alias("_surplus")), "surplus-lines")

@@ -235,6 +235,16 @@ def test_repeated_passages_stay_once(odd, documents):
     assert line_dedup.drop_repeated_passages(documents([])).count() == 0
 
 
+def test_repeated_passages_carry_their_text_once(documents, monkeypatch):
+    kept, written = [], line_dedup.written
+    monkeypatch.setattr(line_dedup, "written", lambda df, name: kept.append((name, df.columns)) or written(df, name))
+    first, second = "oak desk, 2 lamp", "czzwlsxoic!6GF6f"  # made up for the test: different lines of equal hash
+    assert xxhash.xxh64_digest(first.encode(), 42) == xxhash.xxh64_digest(second.encode(), 42)
+    rows = documents([(i, f"{line}\nand one more", "en", "a") for i, line in enumerate((first, second, second, first))])
+    assert [r.removed_lines for r in line_dedup.drop_repeated_passages(rows).orderBy("doc_id").collect()] == [0, 0, 2, 2]
+    assert [name for name, columns in kept if "chunk" in columns] == ["repeated-chunks"]
+
+
 def test_likelihoods_match_plain_counts(odd, documents):
     from pyspark.sql import functions as F
 
