@@ -34,6 +34,8 @@ _STEP = 1 << 18  # ids unpacked to single bits at once; a multiple of 8, so step
 
 def pack_ids(ids: np.ndarray, width: int) -> bytes:
     """Store each id in ``width`` bits, highest bit first; the last byte is filled with zeros."""
+    if width % 8 == 0:
+        return ids.astype(">u4").view(np.uint8).reshape(-1, 4)[:, 4 - width // 8:].tobytes()
     return b"".join(
         np.packbits(np.unpackbits(ids[at:at + _STEP].astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)[:, 32 - width:])
         .tobytes() for at in range(0, len(ids), _STEP))
@@ -42,6 +44,11 @@ def pack_ids(ids: np.ndarray, width: int) -> bytes:
 def unpack_ids(packed: bytes, width: int, offset: int, count: int) -> np.ndarray:
     """``count`` ids from the ``offset``-th on, without reading the bytes before them."""
     data, out = np.frombuffer(packed, np.uint8), np.empty(count, IDS)
+    if width % 8 == 0:
+        size, wide = width // 8, np.zeros((count, 4), np.uint8)
+        wide[:, 4 - size:] = data[offset * size:(offset + count) * size].reshape(count, size)
+        out[:] = wide.view(">u4")[:, 0]
+        return out
     for at in range(0, count, _STEP):
         n = min(_STEP, count - at)
         first = (offset + at) * width

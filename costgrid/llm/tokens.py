@@ -5,14 +5,17 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 
 import numpy as np
 
 IDS = np.dtype("<u4")
 
-# Printable ASCII without the apostrophe, which may join the letters after it.
-_PLAIN = re.compile(rb"[!-&(-~]+")
-_RUNS = re.compile(rb"[a-z]+|[^a-z]+")
+# Printable ASCII without the apostrophe, which may join the letters after it, and lower-case letters of Latin-1.
+_PLAIN = re.compile("[!-&(-~\u00df-\u00f6\u00f8-\u00ff]+")
+_RUNS = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+|[^a-z\u00df-\u00f6\u00f8-\u00ff]+")
+# Byte-level models write each byte as a visible sign: those that have none in Latin-1 get one from U+0100 on.
+_SIGNS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 def default_tokenizer() -> str:
@@ -20,11 +23,16 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _Words(dict):
     """Ids of lower-case words as bytes; a word is encoded when first asked for."""
 
     def __init__(self, tokenizer, remembered: int):
         self.tokenizer, self.model, self.remembered = tokenizer, tokenizer.model, remembered
+        self.byte_level = self._letters("gr\u00f6\u00dfe") == self._whole("gr\u00f6\u00dfe")
 
     def __missing__(self, word: bytes) -> bytes:
         ids = self._encode(word)
@@ -35,13 +43,21 @@ class _Words(dict):
         return ids
 
     def _encode(self, word: bytes) -> bytes:
-        if _PLAIN.fullmatch(word) and b"<|" not in word:
-            runs = _RUNS.findall(word)
+        text = word.decode()
+        if _PLAIN.fullmatch(text) and "<|" not in text and (self.byte_level or text.isascii()):
+            runs = _RUNS.findall(text)
             if len(runs) > 1:
-                return b"".join([self[run] for run in runs])
-            if word.isalpha():
-                return np.array([t.id for t in self.model.tokenize(word.decode())], IDS).tobytes()
-        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, IDS).tobytes()
+                return b"".join([self[run.encode()] for run in runs])
+            if text.isalpha():
+                return self._letters(text)
+        return self._whole(text)
+
+    def _letters(self, text: str) -> bytes:
+        signs = text if text.isascii() else text.encode().decode("latin-1").translate(_SIGNS)
+        return _packed([t.id for t in self.model.tokenize(signs)])
+
+    def _whole(self, text: str) -> bytes:
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 class WordEncoder:

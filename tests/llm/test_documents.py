@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from costgrid.llm import exact_dedup, language, language_model, licenses, line_dedup, mixing, packing, simhash, token_files
 from costgrid.llm.gated_model import GatedModel
-from costgrid.llm.tokens import default_tokenizer, encoder
+from costgrid.llm.tokens import WordEncoder, default_tokenizer, encoder
 
 from .conftest import ODD
 
@@ -56,6 +56,12 @@ def test_packing_keeps_every_token_and_leaves_no_gap(odd):
     assert sum(len(s.token_ids) for s in joined) == 4 * sum(r.length for r in rows)
 
 
+def test_words_of_latin_letters_go_straight_to_the_model(monkeypatch):
+    words, text = WordEncoder(default_tokenizer()), "größe naïve façades ÿß"
+    monkeypatch.setattr(words._words, "tokenizer", None)
+    assert np.frombuffer(words.encode(text), "<u4").tolist() == reference_ids(text)
+
+
 def test_open_sequences_close_the_fullest_first():
     sequences = packing.OpenSequences(capacity=10, limit=2)
     assert [sequences.place(n) for n in (7, 5, 6, 4, 5)] == [(0, 0), (1, 0), (2, 0), (2, 6), (1, 5)]
